@@ -18,6 +18,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Location of table ``name`` as a file-stream source path.
+
+    A file stream needs a folder or a glob, so the last letter is written as
+    a one-letter class: it matches the table's file or folder and nothing else.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
