@@ -134,25 +134,30 @@ def build_report_views(slice_rows: DataFrame, seq_rows: DataFrame) -> dict[str,
     }
 
 
+def write_date_partition(df: DataFrame, table: str, day) -> None:
+    """Replaces partition ``report_date=day`` of ``table`` with ``df``, even when ``df`` is empty."""
+    df.write.mode("overwrite").parquet(f"{table}/report_date={day.isoformat()}")
+
+
 def write_daily_report(obs: DataFrame, output: str, as_of=DEFAULT_AS_OF, tz: str = "UTC") -> DataFrame:
     """Runs the gate over ``obs``, then writes the day's five views under ``output``.
 
     Raises QualityGateError and writes nothing when the gate fails. Each view
-    is a table partitioned by report_date; a rerun replaces that date only.
+    is a table partitioned by report_date; a rerun replaces that date only,
+    also when the view has become empty. The slice is written first and the
+    views are built from the stored slice, so they all see the same rows.
     Returns the slice rows with their report date.
     """
     quality.enforce_quality_gate(quality.quality_gate(obs))
     day = report_date(as_of, tz)
     spark = obs.sparkSession
     slice_path = f"{output}/report_slice"
-    slice_rows = report.slice_rows(obs, as_of, tz).withColumn("report_date", F.lit(day))
-    replace_partitions(slice_rows, slice_path, ["report_date"])
-    stored = spark.read.parquet(slice_path).where(F.col("report_date") == F.lit(day))
-    rows = stored.select(*report.REPORT_COLUMNS)
+    write_date_partition(report.slice_rows(obs, as_of, tz), slice_path, day)
+    rows = spark.read.parquet(f"{slice_path}/report_date={day.isoformat()}").select(*report.REPORT_COLUMNS)
     seq_rows = report.position_within(rows, ["city"], "timestamp", report.TIE_COLUMNS)
     for name, view in build_report_views(rows, seq_rows).items():
-        replace_partitions(view.withColumn("report_date", F.lit(day)), f"{output}/{name}", ["report_date"])
-    return stored.select("report_date", *report.REPORT_COLUMNS)
+        write_date_partition(view, f"{output}/{name}", day)
+    return rows.select(F.lit(day).alias("report_date"), *report.REPORT_COLUMNS)
 
 
 def daily_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = "UTC",

@@ -18,6 +18,7 @@ worst lag.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -90,15 +91,17 @@ def batch_handler(config: IngestStreamConfig,
             rows = ingest_observations(batch_df, config.dedupe_key)
         else:
             rows = observations(batch_df)
-        seen = Observation(f"ingest_{config.batch_prefix}_{batch_id}")
+        seen = Observation(f"ingest_rows_{uuid.uuid4().hex}")
         counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        failed_batch = None
         try:
             writer(counted, config.table, batch)
             produced = seen.get["rows"]
         except Exception as err:
+            failed_batch = batch_id
             if config.error_policy != QUARANTINE or not config.quarantine:
                 raise
-            failed = Observation(f"quarantine_{config.batch_prefix}_{batch_id}")
+            failed = Observation(f"quarantined_rows_{uuid.uuid4().hex}")
             tagged = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"),
                                        "error": F.lit(str(err)[:4000])})
             replace_partitions(tagged.observe(failed, F.count(F.lit(1)).alias("rows")),
@@ -107,7 +110,7 @@ def batch_handler(config: IngestStreamConfig,
         if config.batch_counts:
             counts = spark.createDataFrame([(batch_id, produced)], "batch_id bigint, rows bigint")
             replace_partitions(counts.withColumn("batch", F.col("batch_id")), config.batch_counts, ["batch"])
-        if config.preview and config.preview_rows > 0:
+        if config.preview and config.preview_rows > 0 and produced and failed_batch is None:
             stored = spark.read.parquet(config.table).where(F.col(BATCH_COLUMN) == F.lit(batch))
             sample = stored.drop(BATCH_COLUMN).limit(config.preview_rows)
             replace_partitions(sample.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
