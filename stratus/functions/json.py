@@ -41,9 +41,31 @@ def top_level_fields(text: Column | str) -> Column:
     return F.from_json(text, _TOP_LEVEL)
 
 
+# Parse result column that holds the text of input that is not one JSON object.
+CORRUPT_COLUMN = "_corrupt_record"
+_CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+
+
+def probe_object(text: Column | str, string_fields=()) -> Column:
+    """Parse of ``text`` that reads only ``string_fields``, each as raw text.
+
+    A string field accepts any JSON value, so the corrupt-record column is set
+    exactly when the text is not one JSON object; the result is null for
+    empty text. Nothing else of the message is built, which makes this much
+    cheaper than a full parse.
+    """
+    ddl = ", ".join([f"`{name}` string" for name in string_fields] + [f"{CORRUPT_COLUMN} string"])
+    return F.from_json(text, ddl, _CORRUPT_OPTIONS)
+
+
+def probed_is_object(probe: Column) -> Column:
+    """True when a ``probe_object`` result comes from one JSON object (never null)."""
+    return F.coalesce(probe.isNotNull() & probe.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object, false otherwise (never null)."""
-    return top_level_fields(text).isNotNull()
+    return probed_is_object(probe_object(text))
 
 
 def with_top_level_key(body: Column | str, key: str, number: Column) -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.derive import comfort_index, daylight_hours
-from stratus.functions.json import decode_utf8, is_json_object, parse_message, top_level_fields
+from stratus.functions.json import (
+    decode_utf8, is_json_object, parse_message, probe_object, probed_is_object, top_level_fields,
+)
 from stratus.functions.schema import (
     CONDITION_PATHS, CONDITIONS_ONLY_SCHEMA, EPOCH_COLUMNS, OBSERVATION_COLUMNS,
     READING_COLUMNS, READING_PATHS, RECORD_KEY,
@@ -52,11 +54,22 @@ def reading_columns(message: Column) -> list[Column]:
     return cols
 
 
+def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
+    """``keep`` columns and the top-level fields of each record's parsed message.
+
+    The fields come out of a generator over the one parsed struct. Filters
+    written after this step cannot be pushed below a generator's output, so
+    the optimizer cannot copy the parse into them: each value is parsed once,
+    whatever is filtered later.
+    """
+    return records.select(*keep, F.inline(F.array(parse_message(decode_utf8(value)))))
+
+
 def readings(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
     """``keep`` columns, the 17 reading columns and the weather array of each record."""
-    parsed = records.select(*keep, parse_message(decode_utf8(value)).alias("_message"))
-    return parsed.select(*keep, *reading_columns(F.col("_message")),
-                         F.col("_message.weather").alias("weather"))
+    parsed = parsed_fields(records, keep, value)
+    message = F.struct(*[F.col(f"`{name}`") for name in parsed.columns if name not in keep])
+    return parsed.select(*keep, *reading_columns(message), F.col("weather"))
 
 
 def condition_count(weather: Column | str = "weather") -> Column:
@@ -137,14 +150,20 @@ def record_status(text: Column | str) -> tuple[Column, Column]:
 
     Tried in order: not a JSON object; an error body, whose ``cod`` is present
     but neither the number 200 nor the text "200"; no weather conditions;
-    otherwise stored, with one row per weather element.
+    otherwise stored, with one row per weather element. One light parse
+    reads ``cod`` and ``weather`` as text; only the weather text is parsed
+    further. A ``cod`` given as JSON null is told from a missing one by a
+    full key parse, done only for texts that mention ``"cod"``.
     """
     text = F.col(text) if isinstance(text, str) else text
-    fields = top_level_fields(text)
-    weather = F.from_json(text, CONDITIONS_ONLY_SCHEMA).getField("weather")
+    probe = probe_object(text, ("cod", "weather"))
+    cod = probe.getField("cod")
+    cod_present = cod.isNotNull() | (F.coalesce(text.contains('"cod"'), F.lit(False))
+                                     & F.coalesce(F.map_contains_key(top_level_fields(text), "cod"), F.lit(False)))
+    weather = F.from_json(probe.getField("weather"), CONDITIONS_ONLY_SCHEMA["weather"].dataType)
     n = condition_count(weather)
-    is_error = F.map_contains_key(fields, "cod") & ~F.coalesce(fields.getItem("cod") == F.lit(OK_CODE), F.lit(False))
-    status = (F.when(fields.isNull(), F.lit(NOT_JSON))
+    is_error = cod_present & ~F.coalesce(cod == F.lit(OK_CODE), F.lit(False))
+    status = (F.when(~probed_is_object(probe), F.lit(NOT_JSON))
               .when(is_error, F.lit(ERROR_BODY))
               .when(n == 0, F.lit(NO_CONDITIONS))
               .otherwise(F.lit(STORED)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import collect
 from stratus.session import job_folder
+from stratus.sources.spread import spread_for_parsing
 from stratus.sources.tables import API_RESPONSES, LOCATIONS, read_table
 from stratus.sources.topic import write_record_files
 
@@ -19,7 +20,7 @@ DEFAULT_POLL_START = "2026-03-15T06:00:00+00:00"
 
 
 def _responses(spark, folder):
-    return read_table(spark, folder, API_RESPONSES)
+    return spread_for_parsing(read_table(spark, folder, API_RESPONSES))
 
 
 def _locations(spark, folder):

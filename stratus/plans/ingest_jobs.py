@@ -10,12 +10,13 @@ from stratus.functions.time import to_date, utc_date
 from stratus.operators import ingest, report, summaries
 from stratus.plans.report_jobs import DEFAULT_AS_OF
 from stratus.session import job_folder
+from stratus.sources.spread import spread_for_parsing
 from stratus.sources.parquet import append_observations, read_batch, replace_partitions
 from stratus.sources.tables import WEATHER_MESSAGES, read_observations, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, WEATHER_MESSAGES)
+    return spread_for_parsing(read_table(spark, folder, WEATHER_MESSAGES))
 
 
 def ingest_messages(records: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:

@@ -1,0 +1,20 @@
+"""Spreading small inputs over the session's cores before CPU-heavy steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_parsing(df: DataFrame, target: int | None = None) -> DataFrame:
+    """``df`` split into at least ``target`` partitions (default: the session's parallelism).
+
+    JSON parsing costs CPU per row. A large input already arrives in many
+    splits and is returned unchanged; a small file read as one split is
+    spread round-robin so that every core parses a share.
+    """
+    if df.isStreaming:
+        return df
+    target = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
