@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions.derive import comfort_index, daylight_hours
 from stratus.functions.json import (
-    decode_utf8, is_json_object, parse_message, probe_object, probed_is_object, top_level_fields,
+    CORRUPT_COLUMN, decode_utf8, is_json_object, probe_object, probed_is_object, top_level_fields,
 )
 from stratus.functions.schema import (
-    CONDITION_PATHS, CONDITIONS_ONLY_SCHEMA, EPOCH_COLUMNS, OBSERVATION_COLUMNS,
+    CONDITION_PATHS, CONDITIONS_ONLY_SCHEMA, EPOCH_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS,
     READING_COLUMNS, READING_PATHS, RECORD_KEY,
 )
 from stratus.functions.time import epoch_to_timestamp
@@ -54,19 +55,36 @@ def reading_columns(message: Column) -> list[Column]:
     return cols
 
 
+_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+
 def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
-    """``keep`` columns and the top-level fields of each record's parsed message.
+    """``keep`` columns and the top-level message fields of every record that is a JSON object.
+
+    Records whose value is not one JSON object (empty, cut off, an array,
+    junk) give no row, even where the reader kept the fields it saw before
+    the text broke off. The corrupt-record column is set for such text but
+    also for objects with a mistyped field, so only those few rows are
+    tested again with a light parse.
 
     The fields come out of a generator over the one parsed struct. Filters
     written after this step cannot be pushed below a generator's output, so
     the optimizer cannot copy the parse into them: each value is parsed once,
     whatever is filtered later.
     """
-    return records.select(*keep, F.inline(F.array(parse_message(decode_utf8(value)))))
+    text = records.select(*keep, decode_utf8(value).alias("_text"))
+    parsed = text.select(*keep, "_text", F.from_json("_text", _PARSE_SCHEMA, {
+        "columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("_message"))
+    message = F.col("_message")
+    usable = F.when(message.isNull(), F.lit(False)) \
+        .when(message.getField(CORRUPT_COLUMN).isNull(), F.lit(True)) \
+        .otherwise(is_json_object(F.col("_text")))
+    fields = parsed.select(*keep, F.inline(F.when(usable, F.array(message))))
+    return fields.drop(CORRUPT_COLUMN)
 
 
 def readings(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
-    """``keep`` columns, the 17 reading columns and the weather array of each record."""
+    """``keep`` columns, the 17 reading columns and the weather array of each JSON-object record."""
     parsed = parsed_fields(records, keep, value)
     message = F.struct(*[F.col(f"`{name}`") for name in parsed.columns if name not in keep])
     return parsed.select(*keep, *reading_columns(message), F.col("weather"))
@@ -117,12 +135,8 @@ def ingest_observations(records: DataFrame, key=RECORD_KEY) -> DataFrame:
 
 def flatten_messages(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """One row per distinct JSON-object record: its reading columns and condition count."""
-    text = records.select(*key, decode_utf8("value").alias("_text"))
-    parsed = text.where(is_json_object("_text")).select(
-        *key, parse_message(F.col("_text")).alias("_message"))
-    flat = parsed.select(*key, *reading_columns(F.col("_message")),
-                         condition_count(F.col("_message.weather")).alias("n_conditions"))
-    return flat.dropDuplicates(list(key)).select("partition", "offset", *READING_COLUMNS, "n_conditions")
+    flat = readings(records, keep=list(key)).dropDuplicates(list(key))
+    return flat.select("partition", "offset", *READING_COLUMNS, condition_count("weather").alias("n_conditions"))
 
 
 def explode_conditions(records: DataFrame, key=RECORD_KEY) -> DataFrame:

@@ -146,6 +146,22 @@ def test_flatten_keeps_objects_without_conditions(spark):
 
 def test_ingest_keeps_one_parse_and_no_shuffle_before_the_dedupe(spark):
     plan = ingest.observations(records(spark, [json.dumps(BASE)]))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(coord") == 1
     physical = ingest.observations(records(spark, [json.dumps(BASE)]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in physical
+
+
+def test_later_filters_do_not_copy_the_parse(spark):
+    from stratus.operators import report
+    rows = ingest.ingest_observations(records(spark, [json.dumps(BASE)]))
+    sliced = report.slice_rows(rows, "2024-01-16T12:00:00+00:00")
+    plan = sliced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(coord") == 1
+    assert [r.city for r in sliced.collect()] == ["Sydney"]
+
+
+def test_cut_off_text_gives_no_row_even_with_whole_conditions(spark):
+    text = json.dumps(BASE)
+    cut = text[:text.index('"wind"') + 20]
+    assert rows_of(spark, cut) == []
+    assert ingest.flatten_messages(records(spark, [cut])).count() == 0

@@ -19,7 +19,7 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_sql(spark, name, folder):
     path = data_dir(folder)
