@@ -87,3 +87,24 @@ def poll_rounds(spark: SparkSession, folder: str, start=DEFAULT_POLL_START,
                 pause_s: int = collect.POLL_PAUSE_S, run_length_s: int = collect.RUN_LENGTH_S) -> DataFrame:
     """Every active location once per round, a round every 300 s, for 12 hours from ``start``."""
     return collect.poll_plan(_locations(spark, folder), start, pause_s, run_length_s)
+
+
+def live_weather_poll(spark: SparkSession, folder: str, base_url: str, api_key: str, start=None,
+                      output: str | None = None, pause_s: int = collect.POLL_PAUSE_S,
+                      run_length_s: int = collect.RUN_LENGTH_S, max_parallel_requests: int = 8) -> DataFrame:
+    """Polls the API for every active location every ``pause_s`` for ``run_length_s`` and publishes.
+
+    Needs network access to the API. Returns every answer's collect row.
+    """
+    from datetime import datetime, timezone
+
+    from stratus.sources.http import http_fetcher
+    from stratus.streaming.poll import run_poll, start_poll_stream
+
+    output = output or job_folder(spark, "live_weather_poll")
+    start = start or datetime.now(timezone.utc)
+    query = start_poll_stream(spark, _locations(spark, folder), http_fetcher(base_url, api_key), output,
+                              f"{output}/checkpoint", start, pause_s, run_length_s,
+                              max_parallel_requests=max_parallel_requests)
+    run_poll(query, pause_s, run_length_s, timeout_s=run_length_s + 2 * pause_s)
+    return spark.read.parquet(f"{output}/answers")
