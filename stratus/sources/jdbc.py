@@ -36,3 +36,43 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def execute_jdbc(spark: SparkSession, url: str, statement: str, params=(), properties: dict | None = None) -> int:
+    """Runs one statement on the database from the driver; returns the update count."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(key, str(value))
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.prepareStatement(statement)
+        for i, value in enumerate(params, start=1):
+            stmt.setString(i, str(value))
+        return stmt.executeUpdate()
+    finally:
+        conn.close()
+
+
+def jdbc_batch_writer(url: str, properties: dict | None = None, batch_column: str = "batch",
+                      batch_size: int = 10000, max_connections: int = 8):
+    """A streaming table writer for a JDBC table with a batch-id column.
+
+    Before a batch is appended, rows left by an earlier attempt of the same
+    batch id are deleted, so a batch replayed after a failure or restart is
+    stored once. The table must exist with the observation columns and
+    ``batch_column``.
+    """
+    from pyspark.sql import functions as F
+
+    def write(rows: DataFrame, table: str, batch: str) -> None:
+        spark = rows.sparkSession
+        execute_jdbc(spark, url, f"DELETE FROM {table} WHERE {batch_column} = ?", [batch], properties)
+        tagged = as_observations(rows).withColumn(batch_column, F.lit(batch))
+        writer = (tagged.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+                  .option("batchsize", batch_size).option("numPartitions", max_connections))
+        for key, value in (properties or {}).items():
+            writer = writer.option(key, value)
+        writer.save()
+
+    return write
