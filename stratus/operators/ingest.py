@@ -33,8 +33,18 @@ OK_CODE = "200"
 
 
 def distinct_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
-    """Each record once: copies delivered twice share their topic, partition and offset."""
-    return records.dropDuplicates(list(key))
+    """Each record once.
+
+    A record delivered twice arrives as identical rows sharing topic,
+    partition and offset, so whole-row ``distinct`` keeps one of each; unlike
+    a dedupe on the key alone it runs as a hash aggregate, with no sort.
+    """
+    return records.distinct()
+
+
+def distinct_readings(rows: DataFrame) -> DataFrame:
+    """Parsed records each once; their rows hold the record key, so only copies merge."""
+    return rows.distinct()
 
 
 def _field(message: Column, path: str) -> Column:
@@ -129,19 +139,19 @@ def ingest_observations(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     so the shuffle carries the reading columns rather than the raw text.
     Equal bodies at different offsets stay separate records.
     """
-    narrow = readings(records, keep=list(key)).dropDuplicates(list(key))
+    narrow = distinct_readings(readings(records, keep=list(key)))
     return with_derived(explode_readings(narrow)).select(*OBSERVATION_COLUMNS)
 
 
 def flatten_messages(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """One row per distinct JSON-object record: its reading columns and condition count."""
-    flat = readings(records, keep=list(key)).dropDuplicates(list(key))
+    flat = distinct_readings(readings(records, keep=list(key)))
     return flat.select("partition", "offset", *READING_COLUMNS, condition_count("weather").alias("n_conditions"))
 
 
 def explode_conditions(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """One row per distinct record and weather element, keyed by partition, offset, position."""
-    narrow = readings(records, keep=list(key)).dropDuplicates(list(key))
+    narrow = distinct_readings(readings(records, keep=list(key)))
     return explode_readings(narrow, keep=["partition", "offset"])
 
 

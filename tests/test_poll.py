@@ -31,7 +31,7 @@ def seven_places(spark):
 def test_poll_rounds_publish_once_and_keep_failures(spark, scratch):
     out = f"{scratch}/poll"
     query = start_poll_stream(spark, seven_places(spark), canned_fetch, out, f"{scratch}/ckpt",
-                              "2026-03-15T06:00:00+00:00", pause_s=300, run_length_s=1500, speedup=1500,
+                              "2026-03-15T06:00:00+00:00", pause_s=300, run_length_s=1500, speedup=600,
                               anchor_s=time.time())
     assert run_poll(query, 300, 1500, timeout_s=120) == 5
     answers = spark.read.parquet(f"{out}/answers")
