@@ -214,3 +214,18 @@ def decoded_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Every distinct record with its value decoded as UTF-8 text."""
     return distinct_records(records, key).select(
         "topic", "partition", "offset", "timestamp", decode_utf8("value").alias("value_text"))
+
+
+def fetch_times(records: DataFrame, key=RECORD_KEY) -> DataFrame:
+    """City, observation time and fetch time of every distinct JSON-object record.
+
+    The collector stamps the fetch time as top-level ``timestamp`` in whole
+    epoch seconds; the observation table does not keep it.
+    """
+    stamped = T.StructType([T.StructField("name", T.StringType()), T.StructField("dt", T.LongType()),
+                            T.StructField("timestamp", T.LongType())])
+    text = distinct_records(records, key).select(decode_utf8("value").alias("_text"))
+    parsed = text.where(is_json_object("_text")).select(F.from_json("_text", stamped).alias("_m"))
+    return parsed.select(F.col("_m.name").alias("city"),
+                         epoch_to_timestamp(F.col("_m.dt")).alias("timestamp"),
+                         epoch_to_timestamp(F.col("_m.timestamp")).alias("fetched_at"))

@@ -76,6 +76,11 @@ def daylight_range_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.daylight_range(ingest.ingest_observations(_records(spark, folder)))
 
 
+def reading_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How old each city's readings were when fetched: counts per lag bucket and the largest lag."""
+    return summaries.reading_lag(ingest.fetch_times(_records(spark, folder)))
+
+
 def classify_records(records: DataFrame, quarantine: str) -> DataFrame:
     """Status of every distinct record; records that are not stored go to ``quarantine``.
 

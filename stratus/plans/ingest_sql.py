@@ -166,3 +166,15 @@ SELECT topic, "partition", "offset", "timestamp", value,
        CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS landed_date FROM rec"""
 
 REPLAY_LANDED_MESSAGES = INGEST_OBSERVATIONS
+
+READING_LAG = f"""WITH {RECORDS},
+times AS (
+  SELECT {_string('txt', '$.name')} AS city,
+         {_integer('txt', '$.timestamp', 'BIGINT')} - {_integer('txt', '$.dt', 'BIGINT')} AS lag_s
+  FROM obj WHERE is_object)
+SELECT city, count(*) AS messages,
+       count(*) FILTER (WHERE lag_s < 3600) AS under_1h,
+       count(*) FILTER (WHERE lag_s >= 3600 AND lag_s < 86400) AS under_1d,
+       count(*) FILTER (WHERE lag_s >= 86400) AS over_1d,
+       max(lag_s) AS max_lag_s
+FROM times GROUP BY city"""

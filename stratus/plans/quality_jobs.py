@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import to_instant, utc_date
-from stratus.operators import quality
+from stratus.operators import quality, summaries
 from stratus.sources.tables import WEATHER_DATA, read_table
 
 # Range checked by the windowed gate when none is given: one UTC day.
@@ -50,3 +50,8 @@ def incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_range_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows with temperature or humidity outside its valid range."""
     return quality.out_of_range_rows(_observations(spark, folder))
+
+
+def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeats in the stored table per city, since nothing downstream deduplicates."""
+    return summaries.repeated_readings(_observations(spark, folder))

@@ -36,3 +36,8 @@ FROM weather_data GROUP BY 1
 INCOMPLETE_ROWS = f"SELECT * FROM weather_data WHERE {INCOMPLETE}"
 
 OUT_OF_RANGE_ROWS = f"SELECT * FROM weather_data WHERE {OUT_OF_RANGE}"
+
+REPEATED_READINGS = """WITH groups AS (SELECT *, count(*) AS copies FROM weather_data GROUP BY ALL)
+SELECT city, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows, max(copies) AS max_copies,
+       count(*) AS distinct_rows
+FROM groups GROUP BY city"""

@@ -49,4 +49,6 @@ def oracle_queries() -> dict[str, str]:
         "fetch_current_weather": collect_sql.FETCH_CURRENT_WEATHER,
         "fetch_failures": collect_sql.FETCH_FAILURES,
         "poll_rounds": collect_sql.POLL_ROUNDS,
+        "reading_lag": ingest_sql.READING_LAG,
+        "repeated_readings": quality_sql.REPEATED_READINGS,
     }
