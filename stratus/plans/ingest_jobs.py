@@ -125,7 +125,7 @@ def read_message_topic(spark: SparkSession, folder: str, starting: str = "earlie
     return ingest.decoded_records(records)
 
 
-def land_records(records: DataFrame, landing: str) -> None:
+def land_records(records: DataFrame, landing: str, files_per_date: int | None = None) -> None:
     """Writes each distinct record once under ``landing``, partitioned by UTC broker date.
 
     A rerun over the same records replaces the dates it holds instead of
@@ -134,7 +134,7 @@ def land_records(records: DataFrame, landing: str) -> None:
     unique = ingest.distinct_records(records, RECORD_KEY)
     landed = unique.select("topic", "partition", "offset", "timestamp", "value",
                            utc_date("timestamp").alias("landed_date"))
-    replace_partitions(landed, landing, ["landed_date"])
+    replace_partitions(landed, landing, ["landed_date"], files_per_partition=files_per_date)
 
 
 def land_raw_messages(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:

@@ -111,14 +111,17 @@ def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     return read_observations(spark, f"{folder.rstrip('/')}/{WEATHER_DATA}.parquet")
 
 
-def write_observations_by_date(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_observations_by_date(spark: SparkSession, folder: str, output: str | None = None,
+                               files_per_date: int | None = None) -> DataFrame:
     """Stores the table partitioned by UTC reading date and returns the rows read back.
 
     A rerun replaces the dates it writes and leaves the others as they were.
+    On a large table pass ``files_per_date`` to get that many large files per
+    date instead of one small file per task and date.
     """
     output = output or job_folder(spark, "observations_by_date")
     rows = _observations(spark, folder).withColumn("obs_date", utc_date("timestamp"))
-    replace_partitions(rows, output, ["obs_date"])
+    replace_partitions(rows, output, ["obs_date"], files_per_partition=files_per_date)
     return spark.read.parquet(output)
 
 

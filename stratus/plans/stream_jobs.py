@@ -26,11 +26,12 @@ def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
                              max_files_per_trigger=max_files_per_trigger)
 
 
-def ingest_config(base: str, **options) -> IngestStreamConfig:
-    """The ingest's tables and checkpoint under one folder."""
+def ingest_config(base: str, counts: bool = True, preview: bool = True, **options) -> IngestStreamConfig:
+    """The ingest's tables and checkpoint under one folder; counts and previews only when asked for."""
     return IngestStreamConfig(table=f"{base}/weather_data", checkpoint=f"{base}/checkpoint",
-                              quarantine=f"{base}/quarantine", batch_counts=f"{base}/batch_counts",
-                              preview=f"{base}/batch_preview", **options)
+                              quarantine=f"{base}/quarantine",
+                              batch_counts=f"{base}/batch_counts" if counts else None,
+                              preview=f"{base}/batch_preview" if preview else None, **options)
 
 
 def run_ingest(records: DataFrame, config: IngestStreamConfig, **start_options) -> IngestStreamConfig:
@@ -39,9 +40,10 @@ def run_ingest(records: DataFrame, config: IngestStreamConfig, **start_options)
     return config
 
 
-def stream_ingest(spark: SparkSession, folder: str, output: str | None = None) -> IngestStreamConfig:
+def stream_ingest(spark: SparkSession, folder: str, output: str | None = None, counts: bool = True,
+                  preview: bool = False) -> IngestStreamConfig:
     base = output or job_folder(spark, "stream_ingest")
-    return run_ingest(record_stream(spark, folder), ingest_config(base))
+    return run_ingest(record_stream(spark, folder), ingest_config(base, counts=counts, preview=preview))
 
 
 def stream_ingest_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def stream_batch_counts(spark: SparkSession, folder: str, output: str | None = N
 
 def batch_preview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the topic and returns up to five stored rows of each micro-batch."""
-    config = stream_ingest(spark, folder, output)
+    config = stream_ingest(spark, folder, output, counts=False, preview=True)
     preview = spark.read.parquet(config.preview)
     return preview.select("batch_id", *[c for c in preview.columns if c != "batch_id"])
 

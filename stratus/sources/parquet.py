@@ -13,13 +13,22 @@ from stratus.sources.tables import as_observations
 BATCH_COLUMN = "batch"
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per_file: int | None = None) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per_file: int | None = None,
+                       files_per_partition: int | None = None) -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Files are staged and moved into place when the job commits, so an
     attempt that fails part-way leaves no visible rows, and a rerun replaces
     its partitions instead of adding copies. Other partitions stay untouched.
+
+    Without ``files_per_partition`` every task writes one file per partition
+    value it holds: no shuffle, but many small files on a large input. With
+    it, rows are shuffled by partition value and a hash salt into that many
+    files per value, which also spreads a hot value over as many tasks.
     """
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_cols], salt)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols))
     if max_records_per_file:

@@ -57,3 +57,13 @@ def test_daily_report_writes_views_and_replaces_them(spark, scratch):
     share = spark.read.parquet(f"{out}/condition_share").collect()
     assert abs(sum(r.pct for r in share) - 100) < 1e-9
     assert spark.read.parquet(f"{out}/temperature_series").count() == rows
+
+
+def test_files_per_date_bounds_the_files(spark, scratch):
+    import glob
+    folder = data_dir("sf0.001")
+    out = f"{scratch}/by_date"
+    rows = report_jobs.write_observations_by_date(spark, folder, out, files_per_date=2)
+    assert rows.count() == read_table(spark, folder, "weather_data").count()
+    for day in glob.glob(f"{out}/obs_date=*"):
+        assert len(glob.glob(f"{day}/*.parquet")) <= 2
