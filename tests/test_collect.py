@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from stratus.operators import collect
 from stratus.plans import collect_jobs
 from tests.conftest import data_dir
@@ -66,3 +68,32 @@ def test_no_api_key_reaches_any_output(spark):
         text = " ".join(str(v) for r in job(spark, folder).collect() for v in r)
         assert "appid=***" in text or "appid" not in text
         assert "appid=" not in text.replace("appid=***", "")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stamped_payloads_equal_the_bodies_plus_the_fetch_time(spark, folder):
+    path = data_dir(folder)
+    bodies = {r.response_id: r for r in collect_jobs._responses(spark, path).collect()}
+    stamped = {r.response_id: r.payload for r in collect_jobs.stamp_fetch_time(spark, path).collect()}
+    expected = {}
+    for rid, r in bodies.items():
+        try:
+            parsed = json.loads(r.body) if r.body is not None else None
+        except ValueError:
+            parsed = None
+        if isinstance(parsed, dict):
+            parsed["timestamp"] = int(r.requested_at.replace(tzinfo=dt.timezone.utc).timestamp())
+            expected[rid] = parsed
+    assert set(stamped) == set(expected)
+    for rid, payload in stamped.items():
+        assert json.dumps(json.loads(payload), sort_keys=True) == json.dumps(expected[rid], sort_keys=True)
+
+
+def test_published_records_decode_to_their_payloads(spark, scratch):
+    path = data_dir("sf0.01")
+    records = collect_jobs.publish_messages(spark, path, f"{scratch}/topic").collect()
+    payloads = {r.response_id: r.payload for r in collect_jobs.stamp_fetch_time(spark, path).collect()}
+    assert len(records) == len(payloads)
+    for r in records:
+        assert r.topic == "new_weather_data" and r.key is None
+        assert json.loads(bytes(r.value).decode("utf-8")) == json.loads(payloads[r.response_id])
