@@ -12,7 +12,7 @@ from stratus.plans.report_jobs import DEFAULT_AS_OF
 from stratus.session import job_folder
 from stratus.sources.spread import spread_for_parsing
 from stratus.sources.parquet import append_observations, read_batch, replace_partitions
-from stratus.sources.tables import WEATHER_MESSAGES, read_observations, read_table
+from stratus.sources.tables import WEATHER_MESSAGES, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,8 +164,3 @@ def replay_landed_messages(spark: SparkSession, folder: str, landing: str | None
         landing = job_folder(spark, "landed_messages")
         land_records(_records(spark, folder), landing)
     return replay_landed(spark, landing)
-
-
-def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The 22 columns of an observation table written by these jobs."""
-    return read_observations(spark, table)
