@@ -97,3 +97,16 @@ def test_published_records_decode_to_their_payloads(spark, scratch):
     for r in records:
         assert r.topic == "new_weather_data" and r.key is None
         assert json.loads(bytes(r.value).decode("utf-8")) == json.loads(payloads[r.response_id])
+
+
+def test_a_replayed_collector_batch_publishes_once(spark, scratch):
+    from stratus.streaming.collect import collect_batch_handler
+    handle = collect_batch_handler(locations(spark), f"{scratch}/out")
+    answers = responses(spark)
+    handle(answers, 0)
+    handle(answers, 0)
+    handle(answers.where("response_id > 5"), 1)
+    topic = spark.read.parquet(f"{scratch}/out/topic")
+    assert topic.count() == 4 + 2
+    assert topic.select("batch_id", "response_id").distinct().count() == topic.count()
+    assert spark.read.parquet(f"{scratch}/out/fetch_failures").count() == 3
