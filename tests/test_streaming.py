@@ -14,11 +14,15 @@ from tests.compare import normalised
 from tests.conftest import data_dir
 
 
-def split_source(spark, scratch, folder, files=5):
-    """The topic table as several files, so the stream runs several micro-batches."""
+def split_source(spark, scratch, folder):
+    """The topic table as one non-empty file per topic partition, written one after another.
+
+    The file stream then runs one micro-batch per topic partition, in a fixed order.
+    """
     path = f"{scratch}/source"
-    read_table(spark, data_dir(folder), "weather_messages").repartition(files, "partition") \
-        .write.parquet(path)
+    records = read_table(spark, data_dir(folder), "weather_messages")
+    for (part,) in sorted(records.select("partition").distinct().collect()):
+        records.where(records["partition"] == part).coalesce(1).write.mode("append").parquet(path)
     return path
 
 
