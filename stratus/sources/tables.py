@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from stratus.functions.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
@@ -41,3 +42,15 @@ def as_observations(df: DataFrame) -> DataFrame:
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """An observation table at ``path``; extra columns such as batch ids are left out."""
     return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
+
+
+def read_observations_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """An observation table at ``path``, or an empty one with the declared columns.
+
+    A table that was never written, or whose batches all came out empty,
+    has no data files yet; it reads as no rows instead of an error.
+    """
+    try:
+        return read_observations(spark, path)
+    except AnalysisException:
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)

@@ -78,3 +78,16 @@ def test_daily_run_stops_at_a_failing_gate(spark, scratch):
     assert steps["daily_report"].status == "skipped"
     assert spark.read.parquet(f"{scratch}/day/collect/answers").count() == \
         read_table(spark, data_dir("sf0.001"), "api_responses").count()
+
+
+def test_daily_run_reports_after_a_passing_gate(spark, scratch):
+    from stratus.plans import daily_jobs
+    source, folder = data_dir("sf0.01"), f"{scratch}/warehouse"
+    for name in ("locations", "api_responses"):
+        read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
+    read_table(spark, source, "weather_messages").limit(0).write.parquet(f"{folder}/weather_messages.parquet")
+    clean = read_table(spark, source, "weather_data").where(~is_incomplete() & ~is_out_of_range())
+    clean.write.parquet(f"{folder}/weather_data.parquet")
+    steps = {r.step: r for r in daily_jobs.daily_run(spark, folder, output=f"{scratch}/day").collect()}
+    assert [steps[s].status for s in ("collect_and_ingest", "quality_gate", "daily_report")] == ["done"] * 3
+    assert os.path.isdir(f"{scratch}/day/report/condition_share/report_date=2026-03-15")
