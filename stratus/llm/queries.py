@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratus.llm import quality_rules
+from stratus.llm import decontamination, line_templates, mixing, quality_rules, simhash
 from stratus.sources.tables import read_table
 
 DOCUMENTS = "documents"
+BENCHMARK = "benchmark"
+LABELS = "labels"
+
+# Shares of the tokens that a training mix should have per domain of labelled documents.
+DOMAIN_TARGETS = {"good": 0.85, "plain": 0.14, "toxic": 0.01}
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +21,36 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(read_table(spark, folder, DOCUMENTS))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "boilerplate_words")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the near-duplicate group it belongs to."""
+    return simhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and from how many items."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, folder, BENCHMARK))
+    items = F.array_sort(F.array_distinct(F.transform("hits.item_id", lambda i: i.cast("string"))))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def documents_without_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id`` and ``domain`` of the labelled documents: toxic, or else good or plain by their quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
+    return read_table(spark, folder, LABELS).select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document is to be seen so that the corpus meets the domain targets."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    return mixing.mix_to_targets(docs, labelled_domains(spark, folder), DOMAIN_TARGETS).select(
+        "doc_id", "n_tokens", "posteriors", "rate")
