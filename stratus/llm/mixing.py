@@ -51,7 +51,9 @@ def with_posteriors(docs: DataFrame, model: LogisticRegressionModel, domains: li
     """``docs`` with ``n_tokens`` and ``posteriors``; a domain that no labelled row has gets probability zero."""
     probability = vector_to_array("mix_probability")
     posteriors = F.array(*[F.coalesce(F.get(probability, F.lit(d)), F.lit(0.0)) for d in range(len(domains))])
-    return (model.transform(with_features(docs)).withColumn("posteriors", posteriors).drop("mix_features", "mix_probability"))
+    # Out of a generator, so that expressions on the posteriors do not run the classifier again.
+    return (model.transform(with_features(docs)).withColumn("posteriors", F.explode(F.array(posteriors)))
+            .drop("mix_features", "mix_probability"))
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float]) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, line_templates, mixing, quality_rules, simhash
+from stratus.llm import (decontamination, html_text, license_index, line_templates, mixing, quality_rules, secret_scan,
+                         simhash, subword_model)
 from stratus.sources.tables import read_table
 
 DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
+PAGES = "pages"
 
 # Shares of the tokens that a training mix should have per domain of labelled documents.
 DOMAIN_TARGETS = {"good": 0.85, "plain": 0.14, "toxic": 0.01}
@@ -54,3 +56,38 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
     return mixing.mix_to_targets(docs, labelled_domains(spark, folder), DOMAIN_TARGETS).select(
         "doc_id", "n_tokens", "posteriors", "rate")
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under word counts and under the subword model."""
+    return subword_model.score_documents(read_table(spark, folder, DOCUMENTS), subword_model.vocabulary_weights())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, and how closely it follows a known notice."""
+    found = license_index.find_licenses(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.pos").alias("first_word"), F.array_max("phrases.pos").alias("last_word"),
+                        joined(F.col("phrases.label")).alias("base_labels"),
+                        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+                        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, by known patterns and by learned formats."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    automata = secret_scan.learn_formats(secret_scan.pattern_credentials(docs))
+    # Out of a generator, so that the columns below do not scan the texts again.
+    found = secret_scan.find_secrets(docs, automata).select("doc_id", F.explode(F.array("secrets")).alias("secrets"))
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.LEARNED)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    spans = lambda rows: F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(spans(known), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_main_text(read_table(spark, folder, PAGES).select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
