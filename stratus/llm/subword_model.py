@@ -31,7 +31,7 @@ START = "▁"  # begins the first piece of a word
 END = ""  # the end of a text, as a token
 SMOOTHING = 0.1
 HELD_OUT_OF = 10  # one document in so many is held out
-FREQUENT = 50_000  # a token with at least this fraction of the corpus is frequent: at most so many are
+FREQUENT = 200_000  # a token with at least this fraction of the corpus is frequent: at most so many are
 BUFFER = 500_000  # distinct tokens that a task counts before it passes them on
 
 
@@ -61,49 +61,52 @@ class Lattice:
         self.longest = max(map(len, weights))
         self.floor = min(weights.values())
 
-    def edges(self, text: str) -> list[list[tuple[int, str, float]]]:
-        """Per end position: start, piece and weight. A character that is no piece is spelled in bytes."""
-        get, longest = self.weights.get, self.longest
-        out = []
+    def spelled(self, character: str) -> list[str]:
+        """The byte pieces of a character that is no piece itself."""
+        return [f"<0x{b:02X}>" for b in character.encode("utf-8", "surrogatepass")]
+
+    def forward(self, text: str) -> list[float]:
+        """Per position the log probability of the text up to it, over all segmentations."""
+        get, longest, total = self.weights.get, self.longest, [0.0]
         for end in range(1, len(text) + 1):
-            found = [(start, piece, weight) for start in range(max(0, end - longest), end)
-                     if (weight := get(piece := text[start:end])) is not None]
+            terms = [total[start] + weight for start in range(end - longest if end > longest else 0, end)
+                     if (weight := get(text[start:end])) is not None]
             if text[end - 1] not in self.weights:
-                names = [f"<0x{b:02X}>" for b in text[end - 1].encode("utf-8", "surrogatepass")]
-                found.append((end - 1, " ".join(names), sum(get(n, self.floor) for n in names)))
-            out.append(found)
-        return out
-
-    def forward(self, edges) -> list[float]:
-        total = [0.0]
-        for found in edges:
-            total.append(log_sum([total[start] + weight for start, _, weight in found]))
+                terms.append(total[end - 1] + sum(get(n, self.floor) for n in self.spelled(text[end - 1])))
+            total.append(log_sum(terms))
         return total
 
     def log_probability(self, word: str) -> float:
-        return self.forward(self.edges(START + word))[-1]
+        return self.forward(START + word)[-1]
 
     def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
-        """Adds how often each piece is expected in ``times`` uses of ``word``."""
-        edges = self.edges(START + word)
-        ahead = self.forward(edges)
-        behind = [0.0] * len(ahead)
-        pending: list[list[float]] = [[] for _ in ahead]
-        pending[-1] = [0.0]
-        for end in range(len(edges), 0, -1):
-            behind[end] = log_sum(pending[end]) if pending[end] else -math.inf
-            for start, piece, weight in edges[end - 1]:
-                pending[start].append(behind[end] + weight)
-                share = math.exp(ahead[start] + weight + behind[end] - ahead[-1])
-                for name in piece.split(" ") if piece.startswith("<0x") else (piece,):
-                    counts[name] = counts.get(name, 0.0) + times * share
-
-
-def tokens_of(text: str | None) -> Counter:
+        """Adds how often each piece is expected in ``times`` uses of ``word``.
+
+        The whole weight starts at the end of the word and is passed back to
+        the positions that it came from, by their share in the forward sums.
+        """
+        text, get, exp = START + word, self.weights.get, math.exp
+        total = self.forward(text)
+        passed = [0.0] * len(text) + [float(times)]
+        for end in range(len(text), 0, -1):
+            if not (here := passed[end]):
+                continue
+            for start in range(max(0, end - self.longest), end):
+                if (weight := get(piece := text[start:end])) is not None:
+                    share = here * exp(total[start] + weight - total[end])
+                    passed[start] += share
+                    counts[piece] = counts.get(piece, 0.0) + share
+            if text[end - 1] not in self.weights:
+                names = self.spelled(text[end - 1])
+                share = here * exp(total[end - 1] + sum(get(n, self.floor) for n in names) - total[end])
+                passed[end - 1] += share
+                for name in names:
+                    counts[name] = counts.get(name, 0.0) + share
+
+
+def tokens_of(text: str | None) -> list[bytes]:
     """The tokens of a text as bytes: its words with A-Z in lower case, and one end."""
-    counts = Counter(WORD.findall((text or "").encode("utf-8", "surrogatepass").lower()))
-    counts[END.encode()] = 1
-    return counts
+    return [*WORD.findall((text or "").encode("utf-8", "surrogatepass").lower()), END.encode()]
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -180,14 +183,14 @@ def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
         lattice = Lattice({p: w for p, w in pieces.value.items() if p != END})
         for batch in batches:
             logs = [lattice.log_probability(bytes(t).decode("utf-8", "surrogatepass")) if t else end for t in batch["token"]]
-            yield pd.DataFrame({"key": [token_key(bytes(t)) for t in batch["token"]], "known": batch["c"] > 0, "uses": batch["uses"],
+            yield pd.DataFrame({"token": batch["token"], "key": [token_key(bytes(t)) for t in batch["token"]], "known": batch["c"] > 0, "uses": batch["uses"],
                                 "base": np.log10((batch["c"] + SMOOTHING) / spaced), "log": np.array(logs) / math.log(10)})
 
-    schema = "key long, known boolean, uses long, base double, log double"
+    schema = "token binary, key long, known boolean, uses long, base double, log double"
     words.mapInPandas(score, schema).write.parquet(f"{folder}/scores")
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
     frequent = F.col("uses") * FREQUENT >= uses
-    table = {r.key: (r.known, r.base, r.log) for r in scores.where(frequent).toLocalIterator()}
+    table = {bytes(r.token): (r.known, r.base, r.log) for r in scores.where(frequent).toLocalIterator()}
     common = spark.sparkContext.broadcast(table)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,11 +201,11 @@ def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
             for part in range(0, len(batch), 500):  # bounds the rows in memory
                 out = []
                 for row, doc_id, text, held in batch.iloc[part:part + 500][["row", "doc_id", "text", "held_out"]].itertuples(index=False):
-                    known, base, log, counts = 0, 0.0, 0.0, tokens_of(text)
+                    known, base, log, counts = 0, 0.0, 0.0, Counter(tokens_of(text))
                     for token, times in counts.items():
-                        found = known_scores.get(key := token_key(token))
+                        found = known_scores.get(token)
                         if found is None:
-                            out.append((row, key, times, None, None, None, 0, 0.0, 0.0))
+                            out.append((row, token_key(token), times, None, None, None, 0, 0.0, 0.0))
                         else:
                             known, base, log = known + times * found[0], base + times * found[1], log + times * found[2]
                     out.append((row, None, None, None if pd.isna(doc_id) else int(doc_id), held, counts.total(), known, base, log))
@@ -215,7 +218,7 @@ def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     path = f"{folder}/parts"
     parts.write.parquet(path)
     parts = spark.read.schema(parts.schema).parquet(path)
-    rare = (parts.where("key is not null").select("row", "key", "times").join(scores.where(~frequent), "key").groupBy("row")
+    rare = (parts.where("key is not null").select("row", "key", "times").join(scores.where(~frequent).drop("token"), "key").groupBy("row")
             .agg(F.sum(F.col("times") * F.col("known").cast("long")).alias("known_more"), F.sum(F.col("times") * F.col("base")).alias("base_more"),
                  F.sum(F.col("times") * F.col("log")).alias("log_more")))
     more = lambda name: F.col(f"{name}_sum") + F.coalesce(F.col(f"{name}_more"), F.lit(0))
