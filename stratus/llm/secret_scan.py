@@ -30,7 +30,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 LEARNED = "format"
 STOP = "$"
 ALPHA = 0.05  # the test's chance of keeping equal states apart
-LEAST_GAIN = 1.0  # log-likelihood gain per character over ordinary strings
+LEAST_GAIN = 0.7  # log-likelihood gain per character over ordinary strings
 MAX_EXAMPLES = 500  # examples that an automaton learns from, per kind
 
 
@@ -105,12 +105,13 @@ class Automaton:
                         waiting.append((a, symbol))
 
     def log_probability(self, value: str) -> float:
-        """Log probability of a string's character classes; minus infinity if the automaton has no path for it."""
+        """Log probability of a string's character classes; a class never seen in a state leaves it there, at a high price."""
         state, total = 0, 0.0
         for symbol in classes(value):
             seen = self.counts[state][symbol]
             if not seen:
-                return -math.inf
+                total += math.log(UNSEEN)
+                continue
             total += math.log(seen / self.counts[state].total())
             state = self.next[state][symbol]
         return total
@@ -119,6 +120,7 @@ class Automaton:
 # Chance of each class in ordinary long strings, which are words with few digits and signs, or numbers.
 ORDINARY = ({"0": 0.05, "a": 0.25, "g": 0.6, "A": 0.05, STOP: 0.05}, {"0": 0.94, STOP: 0.05})
 OTHER_CLASS = 0.01
+UNSEEN = 0.002  # chance of a class that an automaton's state never had
 
 
 def format_gain(value: str, automata: dict[str, Automaton]) -> float:

@@ -126,7 +126,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                     yield rows()
                     trained.clear()
                     held.clear()
-        yield rows()
+        if trained or held:
+            yield rows()
 
     return (docs.select("text", "held_out").mapInPandas(count, "token binary, c long, uses long")
             .groupBy("token").agg(F.sum("c").alias("c"), F.sum("uses").alias("uses")))
@@ -144,7 +145,8 @@ def train_pieces(words: DataFrame, start: dict[str, float]) -> dict[str, float]:
                     lattice.add_expected(bytes(token).decode("utf-8", "surrogatepass"), c, counts)
                 else:
                     counts[END] = counts.get(END, 0.0) + c
-        yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
 
     # One row per piece of the vocabulary at most.
     rows = (words.where("c > 0").select("token", "c").mapInPandas(expect, "piece string, n double")
