@@ -12,9 +12,6 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from stratus.functions.schema import MESSAGE_SCHEMA
 
 # Top-level keys of a JSON object, each value kept as its raw JSON text.
 _TOP_LEVEL = "map<string,string>"
@@ -28,11 +25,6 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_message(text: Column | str, schema: StructType = MESSAGE_SCHEMA) -> Column:
-    """The message struct of a JSON text, read with the declared schema."""
-    return F.from_json(text, schema)
-
-
 def top_level_fields(text: Column | str) -> Column:
     """Map of top-level key to raw value text; null unless the text is one JSON object.
 
@@ -49,23 +41,23 @@ _CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
 def probe_object(text: Column | str, string_fields=()) -> Column:
     """Parse of ``text`` that reads only ``string_fields``, each as raw text.
 
-    A string field accepts any JSON value, so the corrupt-record column is set
-    exactly when the text is not one JSON object; the result is null for
-    empty text. Nothing else of the message is built, which makes this much
-    cheaper than a full parse.
+    A string field accepts any JSON value; the result is null for empty text.
+    Nothing else of the message is built, which makes this much cheaper than
+    a full parse.
     """
     ddl = ", ".join([f"`{name}` string" for name in string_fields] + [f"{CORRUPT_COLUMN} string"])
     return F.from_json(text, ddl, _CORRUPT_OPTIONS)
 
 
-def probed_is_object(probe: Column) -> Column:
-    """True when a ``probe_object`` result comes from one JSON object (never null)."""
-    return F.coalesce(probe.isNotNull() & probe.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
-
-
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise (never null)."""
-    return probed_is_object(probe_object(text))
+    """True when the text is one JSON object and nothing else, false otherwise (never null).
+
+    The reader ignores text after the first value, so the text is read as the
+    only element of an array, where any other text is an error or an element.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(elements) == 1) & elements[0].isNotNull(), F.lit(False))
 
 
 def with_top_level_key(body: Column | str, key: str, number: Column) -> Column:
@@ -86,7 +78,7 @@ def with_top_level_key(body: Column | str, key: str, number: Column) -> Column:
     parsed = F.from_json(body, _TOP_LEVEL_VARIANT)
     kept = F.map_filter(parsed, lambda k, _v: k != F.lit(key))
     rebuilt = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), number.cast("bigint").cast("variant"))))
-    return (F.when(fields.isNull(), F.lit(None).cast("string"))
+    return (F.when(fields.isNull() | ~is_json_object(body), F.lit(None).cast("string"))
             .when(F.map_contains_key(fields, key), rebuilt)
             .otherwise(inserted))
 

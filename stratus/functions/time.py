@@ -59,7 +59,7 @@ def to_date(value: date | datetime | str) -> date:
         return value.date()
     if isinstance(value, date):
         return value
-    return date.fromisoformat(value[:10])
+    return datetime.fromisoformat(value).date()
 
 
 def day_window(day: date, tz: str = "UTC", start_hour: int = 6, end_hour: int = 18) -> tuple[datetime, datetime]:

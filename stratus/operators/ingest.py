@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from stratus.functions.derive import comfort_index, daylight_hours
 from stratus.functions.json import (
-    CORRUPT_COLUMN, decode_utf8, is_json_object, probe_object, probed_is_object, top_level_fields,
+    CORRUPT_COLUMN, decode_utf8, is_json_object, probe_object, top_level_fields,
 )
 from stratus.functions.schema import (
     CONDITION_PATHS, CONDITIONS_ONLY_SCHEMA, EPOCH_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS,
@@ -73,9 +73,7 @@ def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFram
 
     Records whose value is not one JSON object (empty, cut off, an array,
     junk) give no row, even where the reader kept the fields it saw before
-    the text broke off. The corrupt-record column is set for such text but
-    also for objects with a mistyped field, so only those few rows are
-    tested again with a light parse.
+    the text broke off or where other text follows the object.
 
     The fields come out of a generator over the one parsed struct. Filters
     written after this step cannot be pushed below a generator's output, so
@@ -87,7 +85,6 @@ def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFram
         "columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("_message"))
     message = F.col("_message")
     usable = F.when(message.isNull(), F.lit(False)) \
-        .when(message.getField(CORRUPT_COLUMN).isNull(), F.lit(True)) \
         .otherwise(is_json_object(F.col("_text")))
     fields = parsed.select(*keep, F.inline(F.when(usable, F.array(message))))
     return fields.drop(CORRUPT_COLUMN)
@@ -184,10 +181,11 @@ def record_status(text: Column | str) -> tuple[Column, Column]:
     cod = probe.getField("cod")
     cod_present = cod.isNotNull() | (F.coalesce(text.contains('"cod"'), F.lit(False))
                                      & F.coalesce(F.map_contains_key(top_level_fields(text), "cod"), F.lit(False)))
-    weather = F.from_json(probe.getField("weather"), CONDITIONS_ONLY_SCHEMA["weather"].dataType)
+    weather_text = probe.getField("weather")  # an object would be read as an array of one
+    weather = F.when(weather_text.startswith("["), F.from_json(weather_text, CONDITIONS_ONLY_SCHEMA["weather"].dataType))
     n = condition_count(weather)
     is_error = cod_present & ~F.coalesce(cod == F.lit(OK_CODE), F.lit(False))
-    status = (F.when(~probed_is_object(probe), F.lit(NOT_JSON))
+    status = (F.when(~is_json_object(text), F.lit(NOT_JSON))
               .when(is_error, F.lit(ERROR_BODY))
               .when(n == 0, F.lit(NO_CONDITIONS))
               .otherwise(F.lit(STORED)))

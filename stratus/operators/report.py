@@ -131,15 +131,9 @@ def dated_slice_rows(obs: DataFrame, first, last, tz: str = "UTC", country: str
     return dated.where(inside).select("report_date", *REPORT_COLUMNS)
 
 
-def date_range(first, last) -> list[date]:
-    """Every date from ``first`` to ``last``, both included."""
-    first, last = to_date(first), to_date(last)
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 __all__ = [
     "REPORT_CITIES", "REPORT_COLUMNS", "REPORT_COUNTRY", "condition_counts",
-    "condition_share", "date_range", "dated_slice_rows", "distinct_cities", "filter_report_scope",
+    "condition_share", "dated_slice_rows", "distinct_cities", "filter_report_scope",
     "filter_report_window", "filter_time_range", "humidity_temperature_points", "report_slice",
     "slice_rows", "temperature_series", "wind_box_stats", "wind_outliers",
 ]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stratus.operators import collect
 from stratus.session import job_folder
-from stratus.sources.spread import spread_for_parsing
 from stratus.sources.tables import API_RESPONSES, LOCATIONS, read_table
 from stratus.sources.topic import write_record_files
 
@@ -20,7 +19,7 @@ DEFAULT_POLL_START = "2026-03-15T06:00:00+00:00"
 
 
 def _responses(spark, folder):
-    return spread_for_parsing(read_table(spark, folder, API_RESPONSES))
+    return read_table(spark, folder, API_RESPONSES)
 
 
 def _locations(spark, folder):
@@ -99,6 +98,7 @@ def live_weather_poll(spark: SparkSession, folder: str, base_url: str, api_key:
     from datetime import datetime, timezone
 
     from stratus.sources.http import http_fetcher
+    from stratus.sources.poll_source import total_rounds
     from stratus.streaming.poll import run_poll, start_poll_stream
 
     output = output or job_folder(spark, "live_weather_poll")
@@ -106,5 +106,7 @@ def live_weather_poll(spark: SparkSession, folder: str, base_url: str, api_key:
     query = start_poll_stream(spark, _locations(spark, folder), http_fetcher(base_url, api_key), output,
                               f"{output}/checkpoint", start, pause_s, run_length_s,
                               max_parallel_requests=max_parallel_requests)
-    run_poll(query, pause_s, run_length_s, timeout_s=run_length_s + 2 * pause_s)
+    done, planned = run_poll(query, pause_s, run_length_s, timeout_s=run_length_s + 2 * pause_s), total_rounds(pause_s, run_length_s)
+    if done < planned:
+        raise TimeoutError(f"{done} of {planned} polling rounds were answered in time; their answers are in {output}")
     return spark.read.parquet(f"{output}/answers")

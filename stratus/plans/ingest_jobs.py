@@ -10,13 +10,12 @@ from stratus.functions.time import to_date, utc_date
 from stratus.operators import ingest, report, summaries
 from stratus.plans.report_jobs import DEFAULT_AS_OF
 from stratus.session import job_folder
-from stratus.sources.spread import spread_for_parsing
 from stratus.sources.parquet import append_observations, read_batch, replace_partitions
 from stratus.sources.tables import WEATHER_MESSAGES, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_for_parsing(read_table(spark, folder, WEATHER_MESSAGES))
+    return read_table(spark, folder, WEATHER_MESSAGES)
 
 
 def ingest_messages(records: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
@@ -82,23 +81,16 @@ def reading_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_records(records: DataFrame, quarantine: str) -> DataFrame:
-    """Status of every distinct record; records that are not stored go to ``quarantine``.
-
-    The classification is written once and read back, so the quarantine and
-    the result come from the same pass over the records.
-    """
-    spark = records.sparkSession
+    """Status of every distinct record; those that are not stored are written to ``quarantine``, by status."""
     classified = ingest.classify_records(records)
-    replace_partitions(classified, quarantine, ["status"])
-    stored = spark.read.parquet(quarantine)
-    return stored.select("topic", "partition", "offset", "status", "rows", "value_text")
+    replace_partitions(classified.where(F.col("status") != F.lit(ingest.STORED)), quarantine, ["status"])
+    return classified
 
 
 def classify_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Status and row count of every distinct record, with rejected records quarantined.
 
-    All statuses are written under ``output`` partitioned by status; the
-    quarantine is every partition but ``status=stored``.
+    The rejected records are written under ``output``, partitioned by status.
     """
     output = output or job_folder(spark, "classified_messages")
     classified = classify_records(_records(spark, folder), output)

@@ -55,14 +55,14 @@ def stream_ingest_observations(spark: SparkSession, folder: str, output: str | N
 def stream_batch_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the topic and returns each micro-batch's id and observation row count."""
     config = stream_ingest(spark, folder, output)
-    return spark.read.parquet(config.batch_counts).select("batch_id", "rows")
+    return spark.read.parquet(config.batch_counts).select(F.col("batch_id").cast("bigint"), "rows")
 
 
 def batch_preview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the topic and returns up to five stored rows of each micro-batch."""
     config = stream_ingest(spark, folder, output, counts=False, preview=True)
     preview = spark.read.parquet(config.preview)
-    return preview.select("batch_id", *[c for c in preview.columns if c != "batch_id"])
+    return preview.select(F.col("batch_id").cast("bigint"), *[c for c in preview.columns if c != "batch_id"])
 
 
 def stream_collect_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.masking import mask_api_key
+
 # One API answer: status (None when the request raised), body, error text, elapsed ms.
 Answer = tuple
 Fetch = Callable[[str], Answer]
@@ -29,20 +31,22 @@ ANSWER_DDL = ("round_no int, location_id bigint, requested_at timestamp, status
 def http_fetcher(base_url: str, api_key: str, units: str = "metric", timeout_s: float = 10.0) -> Fetch:
     """A fetch function for ``base_url?q=<key>&appid=<api_key>&units=<units>``.
 
-    The body is returned whatever the HTTP status; a request that raises
-    gives its exception text, which the collector masks before storing.
+    The body is returned whatever the HTTP status; a request that raises,
+    also while an error body is read, gives its exception text without the URL.
     """
 
     def fetch(query: str) -> Answer:
         url = f"{base_url}?{urllib.parse.urlencode({'q': query, 'appid': api_key, 'units': units})}"
         started = time.monotonic()
         try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as response:
+            try:
+                response = urllib.request.urlopen(url, timeout=timeout_s)
+            except urllib.error.HTTPError as err:
+                response = err
+            with response:
                 status, raw = response.status, response.read()
-        except urllib.error.HTTPError as err:
-            status, raw = err.code, err.read()
         except Exception as err:
-            return None, None, f"{type(err).__name__}: {err} ({url})", int((time.monotonic() - started) * 1000)
+            return None, None, f"{type(err).__name__}: {err}", int((time.monotonic() - started) * 1000)
         elapsed = int((time.monotonic() - started) * 1000)
         return status, raw.decode("utf-8", errors="replace"), None, elapsed
 
@@ -53,8 +57,9 @@ def fetch_answers(planned: DataFrame, fetch: Fetch, max_parallel_requests: int |
     """The API answer of every planned (round_no, location_id, query) row.
 
     ``max_parallel_requests`` bounds the tasks calling the API at once, to
-    respect its rate limit. Answers get a response_id derived from round and
-    location, so a repeated round gives the same ids.
+    respect its rate limit. A response_id is derived from round, location and
+    the time of the request, so ids differ between runs. API keys in error
+    texts and bodies are masked before anything is stored.
     """
     if max_parallel_requests:
         planned = planned.repartition(max_parallel_requests)
@@ -72,5 +77,6 @@ def fetch_answers(planned: DataFrame, fetch: Fetch, max_parallel_requests: int |
                 {"status": "Int32", "elapsed_ms": "Int32"})
 
     answers = planned.select("round_no", "location_id", "query").mapInPandas(call, ANSWER_DDL)
-    return answers.select(F.xxhash64("round_no", "location_id").alias("response_id"), "location_id",
-                          "round_no", "requested_at", "status", "body", "error", "elapsed_ms")
+    return answers.select(F.xxhash64("round_no", "location_id", "requested_at").alias("response_id"), "location_id",
+                          "round_no", "requested_at", "status", mask_api_key("body").alias("body"),
+                          mask_api_key("error").alias("error"), "elapsed_ms")

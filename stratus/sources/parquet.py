@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stratus.functions.schema import OBSERVATION_SCHEMA
 from stratus.sources.tables import as_observations
 
 # Partition column of an observation table: one value per appended batch.
@@ -64,4 +66,5 @@ def append_observations(rows: DataFrame, table: str) -> str:
 
 def read_batch(spark, table: str, batch: str) -> DataFrame:
     """The observation rows of one batch of a table."""
-    return spark.read.parquet(table).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)
+    schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+    return spark.read.schema(schema).parquet(table).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)

@@ -52,5 +52,7 @@ def read_observations_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """
     try:
         return read_observations(spark, path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], OBSERVATION_SCHEMA)

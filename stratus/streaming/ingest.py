@@ -103,7 +103,7 @@ def batch_handler(config: IngestStreamConfig,
                 raise
             failed = Observation(f"quarantined_rows_{uuid.uuid4().hex}")
             tagged = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"),
-                                       "error": F.lit(str(err)[:4000])})
+                                       "error": F.lit(str(err))})
             replace_partitions(tagged.observe(failed, F.count(F.lit(1)).alias("rows")),
                                config.quarantine, ["batch_id"])
             produced = failed.get["rows"]
@@ -143,11 +143,20 @@ def start_ingest_stream(records: DataFrame, config: IngestStreamConfig, availabl
     return writer_stream.start()
 
 
-def run_for(query: StreamingQuery, seconds: float = RUN_LENGTH_S) -> None:
-    """Waits until the query ends or ``seconds`` pass, then stops it; re-raises its failure."""
-    query.awaitTermination(seconds)
-    if query.isActive:
+def run_for(query: StreamingQuery, seconds: float | None = None) -> bool:
+    """Waits until the query ends, at most ``seconds`` if given, and re-raises its failure.
+
+    A query that is still running then is stopped. Returns whether it ended by
+    itself: for a query that drains its source, whether the source was drained.
+    """
+    if seconds is None:
+        query.awaitTermination()
+        ended = True
+    else:
+        ended = query.awaitTermination(seconds)
+    if not ended:
         query.stop()
     failure = query.exception()
     if failure is not None:
         raise failure
+    return ended

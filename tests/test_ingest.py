@@ -165,3 +165,13 @@ def test_cut_off_text_gives_no_row_even_with_whole_conditions(spark):
     cut = text[:text.index('"wind"') + 20]
     assert rows_of(spark, cut) == []
     assert ingest.flatten_messages(records(spark, [cut])).count() == 0
+
+
+@pytest.mark.parametrize("text", ['{"weather": [{"main": "Clear"}]} junk', "{'weather': [{'main': 'Clear'}]}", '{"a": 1}, {"a": 2}',
+                                  '{"weather": {"main": "Clear"}}', '{"a": 1}]'])
+def test_text_beside_an_object_is_rejected_everywhere(spark, text):
+    """Made-up values that hold an object but are not one, or whose weather is no array."""
+    records = spark.createDataFrame([("t", 0, 0, bytearray(text.encode()))], "topic string, partition int, offset bigint, value binary")
+    assert ingest.ingest_observations(records).count() == 0
+    row = ingest.classify_records(records).first()
+    assert row.rows == 0 and row.status == ("no_conditions" if text.endswith("}}") else "not_json")

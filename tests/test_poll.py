@@ -55,3 +55,13 @@ def test_restart_carries_on_with_the_next_round(spark, scratch):
     landed = spark.read.parquet(f"{out}/answers_landed")
     assert landed.count() == 42 and landed.select("round_no", "location_id").distinct().count() == 42
     assert spark.read.parquet(f"{out}/topic").select("response_id").distinct().count() == 36
+
+
+def test_no_file_of_a_poll_holds_the_key(spark, scratch):
+    """The made-up key stands in a fetched error text; nothing that is written may hold it."""
+    query = start_poll_stream(spark, seven_places(spark), canned_fetch, f"{scratch}/poll", f"{scratch}/ckpt",
+                              "2026-03-15T06:00:00+00:00", pause_s=300, run_length_s=300, speedup=600, anchor_s=time.time())
+    run_poll(query, 300, 300, timeout_s=120)
+    for table in ("answers_landed", "answers", "fetch_failures", "topic"):
+        rows = spark.read.parquet(f"{scratch}/poll/{table}")
+        assert not any("SECRET" in str(value) for row in rows.collect() for value in row)

@@ -74,7 +74,7 @@ def test_daily_run_stops_at_a_failing_gate(spark, scratch):
     steps = {r.step: r for r in daily_jobs.daily_run(spark, data_dir("sf0.001"), output=f"{scratch}/day").collect()}
     assert steps["collect_and_ingest"].status == "done"
     assert steps["quality_gate"].status == "failed" and steps["quality_gate"].attempts == 2
-    assert "incomplete rows" in steps["quality_gate"].detail
+    assert "null_count=" in steps["quality_gate"].detail
     assert steps["daily_report"].status == "skipped"
     assert spark.read.parquet(f"{scratch}/day/collect/answers").count() == \
         read_table(spark, data_dir("sf0.001"), "api_responses").count()
