@@ -88,12 +88,14 @@ class BlockParser(HTMLParser):
         if tag in VOID_TAGS:
             return
         _, article, beside, silent = self.open[-1] if self.open else ("", False, False, False)
-        values = dict(attrs)
-        names = set(NAME.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
-        if tag not in ("html", "body"):
-            beside = beside or tag in BESIDE_TAGS or bool(names & BESIDE_NAMES)
-            article = article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)
-        silent = silent or tag in SILENT_TAGS or "hidden" in values
+        beside = beside or tag in BESIDE_TAGS
+        article = article or tag in ARTICLE_TAGS
+        silent = silent or tag in SILENT_TAGS
+        if attrs and tag not in ("html", "body", "a"):
+            names = set(NAME.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+            beside = beside or bool(names & BESIDE_NAMES)
+            article = article or bool(names & ARTICLE_NAMES)
+            silent = silent or any(k == "hidden" for k, _ in attrs)
         self.open.append((tag, article, beside, silent))
         self.links += tag == "a"
 

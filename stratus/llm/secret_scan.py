@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.session import job_folder
+
 # Kind, pattern, the group that holds the credential, and its least length.
 PATTERNS = (
     ("assign", re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 2, 6),
@@ -158,7 +160,9 @@ def learn_formats(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict
 
     The values with the smallest hashes are taken, so the choice does not depend on the layout.
     """
-    values = labelled.where("kind is not null and length(value) > 0").distinct()
+    path = f"{job_folder(labelled.sparkSession, 'credentials')}/values"  # read once per kind below
+    labelled.where("kind is not null and length(value) > 0").distinct().write.parquet(path)
+    values = labelled.sparkSession.read.schema("kind string, value string").parquet(path)
     smallest = lambda kind: values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples)
     kinds = sorted(r.kind for r in values.select("kind").distinct().collect())  # the kinds are few
     return {kind: Automaton([r.value for r in smallest(kind).collect()]) for kind in kinds}
