@@ -16,14 +16,16 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.lattice import Lattice
 from stratus.session import job_folder
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -33,6 +35,7 @@ SMOOTHING = 0.1
 HELD_OUT_OF = 10  # one document in so many is held out
 FREQUENT = 200_000  # a token with at least this fraction of the corpus is frequent: at most so many are
 BUFFER = 500_000  # distinct tokens that a task counts before it passes them on
+BLOCK = 200_000  # tokens looked up together
 
 
 def vocabulary_weights(path: str | None = None) -> dict[str, float]:
@@ -46,90 +49,39 @@ def vocabulary_weights(path: str | None = None) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(2 - model.get_score(i)) for i in pieces}
 
 
-def log_sum(terms: list[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    top = max(terms)
-    return top + math.log(sum([math.exp(t - top) for t in terms]))
-
-
-class Lattice:
-    """All segmentations of a word into pieces with log weights."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.longest = max(map(len, weights))
-        self.floor = min(weights.values())
-
-    def spelled(self, character: str) -> list[str]:
-        """The byte pieces of a character that is no piece itself."""
-        return [f"<0x{b:02X}>" for b in character.encode("utf-8", "surrogatepass")]
-
-    def forward(self, text: str) -> list[float]:
-        """Per position the log probability of the text up to it, over all segmentations."""
-        get, longest, total = self.weights.get, self.longest, [0.0]
-        for end in range(1, len(text) + 1):
-            terms = [total[start] + weight for start in range(end - longest if end > longest else 0, end)
-                     if (weight := get(text[start:end])) is not None]
-            if text[end - 1] not in self.weights:
-                terms.append(total[end - 1] + sum(get(n, self.floor) for n in self.spelled(text[end - 1])))
-            total.append(log_sum(terms))
-        return total
-
-    def log_probability(self, word: str) -> float:
-        return self.forward(START + word)[-1]
-
-    def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
-        """Adds how often each piece is expected in ``times`` uses of ``word``.
-
-        The whole weight starts at the end of the word and is passed back to
-        the positions that it came from, by their share in the forward sums.
-        """
-        text, get, exp = START + word, self.weights.get, math.exp
-        total = self.forward(text)
-        passed = [0.0] * len(text) + [float(times)]
-        for end in range(len(text), 0, -1):
-            if not (here := passed[end]):
-                continue
-            for start in range(max(0, end - self.longest), end):
-                if (weight := get(piece := text[start:end])) is not None:
-                    share = here * exp(total[start] + weight - total[end])
-                    passed[start] += share
-                    counts[piece] = counts.get(piece, 0.0) + share
-            if text[end - 1] not in self.weights:
-                names = self.spelled(text[end - 1])
-                share = here * exp(total[end - 1] + sum(get(n, self.floor) for n in names) - total[end])
-                passed[end - 1] += share
-                for name in names:
-                    counts[name] = counts.get(name, 0.0) + share
-
-
-def tokens_of(text: str | None) -> list[bytes]:
-    """The tokens of a text as bytes: its words with A-Z in lower case, and one end."""
-    return [*WORD.findall((text or "").encode("utf-8", "surrogatepass").lower()), END.encode()]
+def tokens_of(text: bytes | None) -> list[bytes]:
+    """The tokens of a text: its words with A-Z in lower case, and one end."""
+    return [*WORD.findall((text or b"").lower()), END.encode()]  # bytes.lower() changes A-Z only
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token``, ``c`` (uses in training documents) and ``uses`` (in all) of ``docs`` (``text``, ``held_out``)."""
+def subword_text(token: bytes) -> str:
+    return START + token.decode("utf-8", "surrogatepass")
+
+
+def token_keys(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), dtype=np.uint64, count=len(tokens)).view(np.int64)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trained, held = Counter(), Counter()
 
-        def rows() -> pd.DataFrame:
-            tokens = list(trained.keys() | held.keys())
-            return pd.DataFrame({"token": tokens, "c": [trained[t] for t in tokens], "uses": [trained[t] + held[t] for t in tokens]})
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """``token``, ``c`` (uses in training documents) and ``uses`` (in all) of ``docs`` (``text`` as bytes, ``held_out``)."""
+
+    def rows(counts: Counter, trained: bool) -> pa.RecordBatch:
+        uses = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(uses * trained), pa.array(uses)], ["token", "c", "uses"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {True: Counter(), False: Counter()}  # by whether the documents are for training
         for batch in batches:
-            for text, out in zip(batch["text"], batch["held_out"]):
-                (held if out else trained).update(tokens_of(text))
-                if len(trained) + len(held) > BUFFER:
-                    yield rows()
-                    trained.clear()
-                    held.clear()
-        if trained or held:
-            yield rows()
-
-    return (docs.select("text", "held_out").mapInPandas(count, "token binary, c long, uses long")
+            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist()):
+                own = counts[not held_out]
+                own.update(tokens_of(text.as_py()))
+                if len(own) > BUFFER:
+                    yield rows(own, not held_out)
+                    own.clear()
+        for trained, own in counts.items():
+            yield rows(own, trained)
+
+    return (docs.select("text", "held_out").mapInArrow(count, "token binary, c long, uses long")
             .groupBy("token").agg(F.sum("c").alias("c"), F.sum("uses").alias("uses")))
 
 
@@ -137,27 +89,35 @@ def train_pieces(words: DataFrame, start: dict[str, float]) -> dict[str, float]:
     """Log probability of every piece, and of the end, from expected counts over the training words."""
     shared = words.sparkSession.sparkContext.broadcast(start)
 
-    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, counts = Lattice(shared.value), {}
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, counts = Lattice(shared.value), Counter()
         for batch in batches:
-            for token, c in zip(batch["token"], batch["c"]):
-                if token:
-                    lattice.add_expected(bytes(token).decode("utf-8", "surrogatepass"), c, counts)
-                else:
-                    counts[END] = counts.get(END, 0.0) + c
-        if counts:
-            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+            tokens, c = batch["token"].to_pylist(), batch["c"].to_numpy()
+            word = np.array([t != END.encode() for t in tokens], dtype=bool)
+            counts[END] += float(c[~word].sum())
+            counts.update(lattice.expected_counts([subword_text(t) for t in tokens if t], c[word]))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())], ["piece", "n"])
 
     # One row per piece of the vocabulary at most.
-    rows = (words.where("c > 0").select("token", "c").mapInPandas(expect, "piece string, n double")
+    rows = (words.where("c > 0").select("token", "c").mapInArrow(expect, "piece string, n double")
             .groupBy("piece").agg(F.sum("n").alias("n")).collect())
     counts = {**dict.fromkeys(start, 0.0), END: 0.0, **{r.piece: r.n for r in rows}}
     total = sum(counts.values()) + SMOOTHING * len(counts)
     return {piece: math.log((n + SMOOTHING) / total) for piece, n in counts.items()}
 
 
-def token_key(token: bytes) -> int:
-    return xxhash.xxh64_intdigest(token) - (1 << 63)
+def token_blocks(texts: pa.Array) -> Iterator[tuple[int, list[int], list[bytes]]]:
+    """The tokens of consecutive texts, about ``BLOCK`` at a time: the first text, the texts' sizes, and the tokens."""
+    first, sizes, tokens = 0, [], []
+    for text in texts:
+        own = tokens_of(text.as_py())
+        sizes.append(len(own))
+        tokens += own
+        if len(tokens) >= BLOCK:
+            yield first, sizes, tokens
+            first, sizes, tokens = first + len(sizes), [], []
+    if sizes:
+        yield first, sizes, tokens
 
 
 def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -172,7 +132,7 @@ def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     spark = docs.sparkSession
     folder = job_folder(spark, "subwords")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_OF == 0, F.lit(False))
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out.alias("held_out"))
     count_tokens(docs).write.parquet(f"{folder}/words")
     words = spark.read.schema("token binary, c long, uses long").parquet(f"{folder}/words")
     totals = words.agg(F.sum("c").alias("n"), F.sum("uses").alias("uses"), F.count(F.when(F.col("c") > 0, 1)).alias("v")).first()
@@ -180,50 +140,49 @@ def score_documents(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     spaced = n + SMOOTHING * (v + 1)
     pieces = spark.sparkContext.broadcast(train_pieces(words, weights))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = pieces.value[END]
         lattice = Lattice({p: w for p, w in pieces.value.items() if p != END})
         for batch in batches:
-            logs = [lattice.log_probability(bytes(t).decode("utf-8", "surrogatepass")) if t else end for t in batch["token"]]
-            yield pd.DataFrame({"token": batch["token"], "key": [token_key(bytes(t)) for t in batch["token"]], "known": batch["c"] > 0, "uses": batch["uses"],
-                                "base": np.log10((batch["c"] + SMOOTHING) / spaced), "log": np.array(logs) / math.log(10)})
+            tokens, c = batch["token"].to_pylist(), batch["c"].to_numpy()
+            logs = lattice.log_probabilities([subword_text(t) for t in tokens])
+            logs[[not t for t in tokens]] = end
+            columns = {"token": batch["token"], "key": token_keys(tokens), "known": c > 0, "uses": batch["uses"],
+                       "base": np.log10((c + SMOOTHING) / spaced), "log": logs / math.log(10)}
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "token binary, key long, known boolean, uses long, base double, log double"
-    words.mapInPandas(score, schema).write.parquet(f"{folder}/scores")
+    words.mapInArrow(score, schema).write.parquet(f"{folder}/scores")
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
     frequent = F.col("uses") * FREQUENT >= uses
-    table = {bytes(r.token): (r.known, r.base, r.log) for r in scores.where(frequent).toLocalIterator()}
-    common = spark.sparkContext.broadcast(table)
+    table = list(scores.where(frequent).select("token", "known", "base", "log").toLocalIterator())
+    common = spark.sparkContext.broadcast((
+        {bytes(r.token): i for i, r in enumerate(table)}, np.array([r[1:] for r in table], dtype=float).reshape(-1, 3)))
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per text one row with the sums over frequent tokens, and one row per other token."""
-        known_scores, whole = common.value, {"key", "times", "doc_id", "n_tokens"}
-        names = ["row", "key", "times", "doc_id", "held_out", "n_tokens", "known_sum", "base_sum", "log_sum"]
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per text the sums over its frequent tokens, and the keys of its other tokens."""
+        numbers, values = common.value
         for batch in batches:
-            for part in range(0, len(batch), 500):  # bounds the rows in memory
-                out = []
-                for row, doc_id, text, held in batch.iloc[part:part + 500][["row", "doc_id", "text", "held_out"]].itertuples(index=False):
-                    known, base, log, counts = 0, 0.0, 0.0, Counter(tokens_of(text))
-                    for token, times in counts.items():
-                        found = known_scores.get(token)
-                        if found is None:
-                            out.append((row, token_key(token), times, None, None, None, 0, 0.0, 0.0))
-                        else:
-                            known, base, log = known + times * found[0], base + times * found[1], log + times * found[2]
-                    out.append((row, None, None, None if pd.isna(doc_id) else int(doc_id), held, counts.total(), known, base, log))
-                # Nullable integers keep all 64 bits of the keys.
-                yield pd.DataFrame({name: pd.array(values, dtype="Int64") if name in whole else values
-                                    for name, values in zip(names, zip(*out))})
-
-    parts = docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        look_up, "row long, key long, times long, doc_id long, held_out boolean, n_tokens long, known_sum long, base_sum double, log_sum double")
+            for first, sizes, tokens in token_blocks(batch["text"]):
+                number = np.fromiter(map(numbers.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
+                text, found = np.repeat(np.arange(len(sizes)), sizes), number >= 0
+                known, base, log = (np.bincount(text[found], values[number[found], k], len(sizes)) for k in range(3))
+                rare = token_keys([tokens[i] for i in np.flatnonzero(~found).tolist()])
+                ends = np.cumsum(np.bincount(text[~found], minlength=len(sizes)))
+                own = batch.slice(first, len(sizes))
+                yield pa.RecordBatch.from_pydict({
+                    "row": own["row"], "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": np.array(sizes, dtype=np.int64),
+                    "known_sum": known.astype(np.int64), "base_sum": base, "log_sum": log,
+                    "rare": pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), rare)})
+
+    parts = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        look_up, "row long, doc_id long, held_out boolean, n_tokens long, known_sum long, base_sum double, log_sum double, rare array<long>")
     path = f"{folder}/parts"
     parts.write.parquet(path)
     parts = spark.read.schema(parts.schema).parquet(path)
-    rare = (parts.where("key is not null").select("row", "key", "times").join(scores.where(~frequent).drop("token"), "key").groupBy("row")
-            .agg(F.sum(F.col("times") * F.col("known").cast("long")).alias("known_more"), F.sum(F.col("times") * F.col("base")).alias("base_more"),
-                 F.sum(F.col("times") * F.col("log")).alias("log_more")))
+    rare = (parts.select("row", F.explode("rare").alias("key")).join(scores.where(~frequent).select("key", "known", "base", "log"), "key")
+            .groupBy("row").agg(F.count_if("known").alias("known_more"), F.sum("base").alias("base_more"), F.sum("log").alias("log_more")))
     more = lambda name: F.col(f"{name}_sum") + F.coalesce(F.col(f"{name}_more"), F.lit(0))
-    return parts.where("key is null").join(rare, "row", "left").select(
+    return parts.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", more("known").cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         more("base").alias("base_score"), more("log").alias("score"))

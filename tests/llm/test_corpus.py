@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from stratus.llm import html_text, mixing, simhash, subword_model, warc_derivatives
 from stratus.llm.components import connected_components
+from stratus.llm.lattice import Lattice
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, blank_words, documents, lower
 
@@ -69,12 +70,22 @@ def segmentations(text, weights):
 
 def test_lattice_sums_all_segmentations():
     weights = {p: -0.3 * len(p) - i / 9 for i, p in enumerate(["▁", "a", "b", "ab", "ba", "aba", "▁a", "▁ab"])}
-    lattice = subword_model.Lattice(weights)
-    for word in ("a", "abab", "babaab"):
-        assert math.isclose(lattice.log_probability(word), math.log(segmentations("▁" + word, weights)))
-        counts = {}
-        lattice.add_expected(word, 3, counts)
-        assert math.isclose(sum(len(p) * n for p, n in counts.items()), 3 * len("▁" + word))
+    lattice = Lattice(weights)
+    words = ["▁a", "▁abab", "▁babaab", "▁" + "ab" * 9]
+    for word, log in zip(words, lattice.log_probabilities(words)):
+        assert math.isclose(log, math.log(segmentations(word, weights)))
+    counts = lattice.expected_counts(words, np.array([3, 1, 0, 2]))
+    assert math.isclose(sum(len(p) * n for p, n in counts.items()), 3 * 2 + 5 + 2 * 19)
+    # A piece's expected count is the slope of the log probability in its log weight.
+    raised = Lattice({**weights, "ab": weights["ab"] + 1e-6}).log_probabilities(words[1:2])
+    assert math.isclose((raised - lattice.log_probabilities(words[1:2]))[0] / 1e-6,
+                        lattice.expected_counts(words[1:2], np.array([1]))["ab"], rel_tol=1e-4)
+
+
+def test_characters_without_a_piece_are_spelled_in_bytes():
+    lattice = Lattice({"▁": -1.0, "a": -2.0, "<0xC3>": -3.0, "<0xA9>": -4.0})
+    assert lattice.log_probabilities(["▁aé", "▁", "é" * 40_000]).tolist() == pytest.approx([-10.0, -1.0, -280_000.0])
+    assert lattice.expected_counts(["▁éé"], np.array([2])) == pytest.approx({"▁": 2, "<0xC3>": 4, "<0xA9>": 4})
 
 
 def test_text_probability_matches_counts(spark):
