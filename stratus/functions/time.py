@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole epoch seconds of 0001-01-01 00:00:00 UTC and 9999-12-31 23:59:59 UTC,
@@ -15,6 +15,9 @@ MAX_EPOCH_SECONDS = 253402300799
 
 SECONDS_PER_DAY = 86400
 
+# Partition column of stored observations: the UTC date of the reading.
+DATE_COLUMN = "obs_date"
+
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a timestamp; null when null or outside the timestamp range."""
@@ -29,6 +32,17 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def on_dates(rows: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
+    """Rows of the UTC dates from ``lo`` to ``hi``, where ``rows`` is partitioned by date; else all rows.
+
+    It comes beside a filter on the readings' times, so that a scan skips the other dates' files.
+    """
+    if DATE_COLUMN not in rows.columns:
+        return rows
+    first, last = (to_instant(t).date() for t in (lo, hi))
+    return rows.where(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last)))
+
+
 def local_date(ts: Column | str, tz: str) -> Column:
     """The calendar date of an instant on the wall clock of zone ``tz``."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.time import day_window, local_date, local_midnight, report_window, to_date
+from stratus.functions.time import day_window, local_date, local_midnight, on_dates, report_window, to_date
 from stratus.operators.boxplot import box_outliers, box_stats
 from stratus.operators.ranking import position_within
 
@@ -43,7 +43,8 @@ def filter_report_scope(obs: DataFrame, country: str = REPORT_COUNTRY, cities=RE
 
 def filter_time_range(obs: DataFrame, lo, hi, ts: str = "timestamp") -> DataFrame:
     """Rows with lo <= ts <= hi; a null time is dropped."""
-    return obs.where(F.col(ts).between(F.lit(lo), F.lit(hi)))
+    dated = on_dates(obs, lo, hi) if ts == "timestamp" else obs
+    return dated.where(F.col(ts).between(F.lit(lo), F.lit(hi)))
 
 
 def filter_report_window(obs: DataFrame, as_of=None, tz: str = "UTC") -> DataFrame:

@@ -126,7 +126,7 @@ def land_records(records: DataFrame, landing: str, files_per_date: int | None =
     unique = ingest.distinct_records(records, RECORD_KEY)
     landed = unique.select("topic", "partition", "offset", "timestamp", "value",
                            utc_date("timestamp").alias("landed_date"))
-    replace_partitions(landed, landing, ["landed_date"], files_per_partition=files_per_date)
+    replace_partitions(landed, landing, ["landed_date"], files_per_partition=files_per_date, rebalance=True)
 
 
 def land_raw_messages(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.time import report_date, utc_date
+from stratus.functions.time import DATE_COLUMN, report_date, utc_date
 from stratus.operators import quality, report, summaries
 from stratus.session import job_folder
 from stratus.sources.parquet import replace_partitions
@@ -116,12 +116,11 @@ def write_observations_by_date(spark: SparkSession, folder: str, output: str | N
     """Stores the table partitioned by UTC reading date and returns the rows read back.
 
     A rerun replaces the dates it writes and leaves the others as they were.
-    On a large table pass ``files_per_date`` to get that many large files per
-    date instead of one small file per task and date.
+    ``files_per_date`` sets the number of files per date; by default it follows their size.
     """
     output = output or job_folder(spark, "observations_by_date")
-    rows = _observations(spark, folder).withColumn("obs_date", utc_date("timestamp"))
-    replace_partitions(rows, output, ["obs_date"], files_per_partition=files_per_date)
+    rows = _observations(spark, folder).withColumn(DATE_COLUMN, utc_date("timestamp"))
+    replace_partitions(rows, output, [DATE_COLUMN], files_per_partition=files_per_date, rebalance=True)
     return spark.read.parquet(output)
 
 

@@ -29,7 +29,7 @@ def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def ingest_config(base: str, counts: bool = True, preview: bool = True, **options) -> IngestStreamConfig:
     """The ingest's tables and checkpoint under one folder; counts and previews only when asked for."""
     return IngestStreamConfig(table=f"{base}/weather_data", checkpoint=f"{base}/checkpoint",
-                              quarantine=f"{base}/quarantine",
+                              quarantine=f"{base}/quarantine", record_keys=f"{base}/record_keys",
                               batch_counts=f"{base}/batch_counts" if counts else None,
                               preview=f"{base}/batch_preview" if preview else None, **options)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.schema import OBSERVATION_SCHEMA
+from stratus.functions.time import DATE_COLUMN, utc_date
 from stratus.sources.tables import as_observations
 
 # Partition column of an observation table: one value per appended batch.
@@ -16,21 +17,24 @@ BATCH_COLUMN = "batch"
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per_file: int | None = None,
-                       files_per_partition: int | None = None) -> None:
+                       files_per_partition: int | None = None, rebalance: bool = False) -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Files are staged and moved into place when the job commits, so an
     attempt that fails part-way leaves no visible rows, and a rerun replaces
     its partitions instead of adding copies. Other partitions stay untouched.
 
-    Without ``files_per_partition`` every task writes one file per partition
-    value it holds: no shuffle, but many small files on a large input. With
-    it, rows are shuffled by partition value and a hash salt into that many
-    files per value, which also spreads a hot value over as many tasks.
+    By default every task writes one file per partition value it holds: no
+    shuffle, but many small files if tasks hold many values. ``rebalance``
+    brings equal values together first; adaptive execution joins small values
+    and splits large ones. With ``files_per_partition``, rows are shuffled by
+    partition value and a hash salt into that many files per value instead.
     """
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in partition_cols], salt)
+    elif rebalance:
+        df = df.hint("rebalance", *partition_cols)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols))
     if max_records_per_file:
@@ -38,14 +42,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per
     writer.parquet(path)
 
 
-def write_observation_batch(rows: DataFrame, table: str, batch: str) -> None:
+def write_observation_batch(rows: DataFrame, table: str, batch: str, rebalance: bool = False) -> None:
     """Writes observation rows as batch ``batch`` of the Parquet table at ``table``.
 
-    Each batch is its own partition. Writing a batch id again replaces its
-    earlier attempt, so a retried or replayed batch is stored once, and a
-    failed attempt leaves no visible rows. The table is created when missing.
+    The table is partitioned by the readings' UTC date, so that reports skip
+    other dates, and by batch. Writing a batch id again replaces its earlier
+    attempt, so a retried or replayed batch is stored once, and a failed
+    attempt leaves no visible rows. The table is created when missing.
+    ``rebalance`` is for batches that span many dates.
     """
-    replace_partitions(as_observations(rows).withColumn(BATCH_COLUMN, F.lit(batch)), table, [BATCH_COLUMN])
+    dated = as_observations(rows).withColumns({DATE_COLUMN: utc_date("timestamp"), BATCH_COLUMN: F.lit(batch)})
+    replace_partitions(dated, table, [DATE_COLUMN, BATCH_COLUMN], rebalance=rebalance)
 
 
 def new_batch_id(prefix: str = "run") -> str:
@@ -60,11 +67,12 @@ def append_observations(rows: DataFrame, table: str) -> str:
     deduplicated, updated or deleted.
     """
     batch = new_batch_id()
-    write_observation_batch(rows, table, batch)
+    write_observation_batch(rows, table, batch, rebalance=True)
     return batch
 
 
 def read_batch(spark, table: str, batch: str) -> DataFrame:
     """The observation rows of one batch of a table."""
     schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
-    return spark.read.schema(schema).parquet(table).where(F.col(BATCH_COLUMN) == F.lit(batch)).drop(BATCH_COLUMN)
+    stored = spark.read.schema(schema).parquet(table)
+    return stored.where(F.col(BATCH_COLUMN) == F.lit(batch)).select(*OBSERVATION_SCHEMA.names)

@@ -7,13 +7,11 @@ batches; a batch that was cut off by a stop or a failure runs again under
 the same id after a restart and replaces its partial output, so every
 record's rows are stored once.
 
-Copies of a record delivered twice share its key and are dropped within
-each micro-batch, which keeps no state. A Kafka source reads each offset
-once per query, so that is all it needs. For sources that can repeat a key
-in a later batch, ``dedupe_delay`` adds a stateful dedupe whose state lasts
-for that watermark delay; records that arrive more than the delay behind
-the newest one are then dropped as late, so choose it above the source's
-worst lag.
+Copies of a record delivered twice share its key. Within a micro-batch they
+are merged; across batches, each batch saves its records' keys by broker
+date, and a record whose key an earlier batch saved is left out. Copies have
+the same broker time, so only keys of the batch's own dates are read. A Kafka
+source reads each offset once per query and needs neither.
 """
 
 from __future__ import annotations
@@ -22,13 +20,16 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from stratus.functions.schema import RECORD_KEY
+from stratus.functions.schema import OBSERVATION_SCHEMA, RECORD_KEY
+from stratus.functions.time import utc_date
 from stratus.operators.ingest import ingest_observations, observations
-from stratus.sources.parquet import BATCH_COLUMN, replace_partitions, write_observation_batch
+from stratus.sources.parquet import read_batch, replace_partitions, write_observation_batch
+from stratus.sources.tables import as_observations
 
 RAISE, QUARANTINE = "raise", "quarantine"
 # Run length of a continuous ingest when none is given, in seconds.
@@ -48,8 +49,8 @@ class IngestStreamConfig:
     preview: table of up to ``preview_rows`` stored rows per batch.
     dedupe_key: columns that identify a record; copies within a batch are
         dropped. None for sources whose every row is its own record.
-    dedupe_delay: when set, copies in later batches are dropped too, with
-        state kept for this watermark delay (see above).
+    record_keys: table of the keys of every batch; with it, copies in later
+        batches are dropped too.
     batch_prefix: prefix of the batch ids in the table, one per query.
     """
 
@@ -61,7 +62,7 @@ class IngestStreamConfig:
     preview: str | None = None
     preview_rows: int = 5
     dedupe_key: tuple | None = RECORD_KEY
-    dedupe_delay: str | None = None
+    record_keys: str | None = None
     batch_prefix: str = "stream"
 
 
@@ -75,9 +76,29 @@ def write_batch_rows(rows: DataFrame, table: str, batch: str) -> None:
     write_observation_batch(rows, table, batch)
 
 
-def deduplicated(records: DataFrame, delay: str, key=RECORD_KEY) -> DataFrame:
-    """Records with copies of the same key dropped across batches; state is kept for ``delay``."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(key))
+def without_earlier_copies(records: DataFrame, table: str, batch_id: int, key=RECORD_KEY) -> DataFrame:
+    """Records whose key no earlier batch saved in ``table``, where this batch's keys are saved too.
+
+    A batch that runs again replaces its own keys and is not held against itself.
+    """
+    date = F.coalesce(utc_date("timestamp"), F.to_date(F.lit("1970-01-01"))).alias("record_date")
+    keys = records.select(*key, date).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    replace_partitions(keys, table, ["record_date", "batch_id"], rebalance=True)
+    saved = records.sparkSession.read.schema(keys.schema).parquet(table)
+    # The dates of one batch are few.
+    dates = [r.record_date for r in saved.where(F.col("batch_id") == batch_id).select("record_date").distinct().collect()]
+    earlier = saved.where(F.col("record_date").isin(dates) & (F.col("batch_id") < batch_id))
+    return records.join(earlier.select(*key), list(key), "left_anti")
+
+
+def stored_rows(spark: SparkSession, table: str, batch: str) -> DataFrame:
+    """The rows that ``table`` holds of ``batch``; none if there is no such table yet."""
+    try:
+        return read_batch(spark, table, batch)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)
 
 
 def batch_handler(config: IngestStreamConfig,
@@ -87,6 +108,8 @@ def batch_handler(config: IngestStreamConfig,
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         batch = batch_name(config.batch_prefix, batch_id)
+        if config.dedupe_key and config.record_keys:
+            batch_df = without_earlier_copies(batch_df, config.record_keys, batch_id, config.dedupe_key)
         if config.dedupe_key:
             rows = ingest_observations(batch_df, config.dedupe_key)
         else:
@@ -102,17 +125,17 @@ def batch_handler(config: IngestStreamConfig,
             if config.error_policy != QUARANTINE or not config.quarantine:
                 raise
             failed = Observation(f"quarantined_rows_{uuid.uuid4().hex}")
-            tagged = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"),
-                                       "error": F.lit(str(err))})
-            replace_partitions(tagged.observe(failed, F.count(F.lit(1)).alias("rows")),
-                               config.quarantine, ["batch_id"])
-            produced = failed.get["rows"]
+            # A write can fail after it stored rows; those stay in the table alone.
+            stored = stored_rows(spark, config.table, batch)
+            tagged = as_observations(rows).exceptAll(stored).withColumns({
+                "batch_id": F.lit(batch_id).cast("bigint"), "error": F.lit(str(err))})
+            replace_partitions(tagged.observe(failed, F.count(F.lit(1)).alias("rows")), config.quarantine, ["batch_id"])
+            produced = failed.get["rows"] + stored.count()
         if config.batch_counts:
             counts = spark.createDataFrame([(batch_id, produced)], "batch_id bigint, rows bigint")
             replace_partitions(counts.withColumn("batch", F.col("batch_id")), config.batch_counts, ["batch"])
         if config.preview and config.preview_rows > 0 and produced and failed_batch is None:
-            stored = spark.read.parquet(config.table).where(F.col(BATCH_COLUMN) == F.lit(batch))
-            sample = stored.drop(BATCH_COLUMN).limit(config.preview_rows)
+            sample = read_batch(spark, config.table, batch).limit(config.preview_rows)
             replace_partitions(sample.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                                config.preview, ["batch_id"])
 
@@ -128,10 +151,7 @@ def start_ingest_stream(records: DataFrame, config: IngestStreamConfig, availabl
     ``available_now`` drains what the source holds and stops; otherwise the
     query runs on ``processing_time`` triggers until stopped.
     """
-    stream = records
-    if config.dedupe_delay is not None and config.dedupe_key:
-        stream = deduplicated(records, config.dedupe_delay, config.dedupe_key)
-    writer_stream = (stream.writeStream.outputMode("append")
+    writer_stream = (records.writeStream.outputMode("append")
                      .option("checkpointLocation", config.checkpoint)
                      .foreachBatch(batch_handler(config, writer)))
     if query_name:

@@ -10,6 +10,9 @@ import pytest
 from stratus.functions.time import report_window
 from stratus.operators import report
 from stratus.operators.boxplot import box_stats
+from stratus.sources.tables import read_table
+from tests.compare import normalised
+from tests.conftest import data_dir
 
 SLICE_DDL = "city string, country string, temperature double, humidity int, wind_speed double, " \
             "weather_main string, timestamp timestamp"
@@ -149,3 +152,17 @@ def test_report_slice_pushes_filters_to_the_scan(spark, tmp_path):
     plan = report.slice_rows(spark.read.parquet(path), "2024-01-16T12:00:00+00:00")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters" in plan and "country" in plan and "timestamp" in plan
+
+
+def test_windowed_reads_skip_other_dates(spark, scratch):
+    from stratus.operators import quality
+    from stratus.sources.parquet import append_observations
+    rows = read_table(spark, data_dir("sf0.001"), "weather_data")
+    append_observations(rows, f"{scratch}/table")
+    stored = spark.read.parquet(f"{scratch}/table")
+    for read in (lambda t: report.slice_rows(t, "2026-03-16T12:00:00+00:00"),
+                 lambda t: quality.quality_gate_between(t, dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc),
+                                                        dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))):
+        assert normalised(read(stored).collect()) == normalised(read(rows).collect())
+        plan = read(stored)._jdf.queryExecution().executedPlan().toString()
+        assert "obs_date" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -87,6 +87,31 @@ def test_quarantine_keeps_the_stream_going(spark, scratch):
     assert both == expected(spark, "sf0.001")
 
 
+def test_copies_in_different_batches_are_stored_once(spark, scratch):
+    source = split_source(spark, scratch, "sf0.001")
+    # The first file's records are delivered again, in batches of their own.
+    records = read_table(spark, data_dir("sf0.001"), "weather_messages")
+    records.where("partition = 0").coalesce(1).write.mode("append").parquet(source)
+    config = ingest_config(f"{scratch}/ingest", preview=False)
+    run_ingest(stream(spark, source), config)
+    assert stored(spark, config.table) == expected(spark, "sf0.001")
+
+
+def test_rows_stored_before_a_failure_are_not_quarantined(spark, scratch):
+    config = ingest_config(f"{scratch}/ingest", error_policy=QUARANTINE, preview=False)
+
+    def fail_after_writing(rows, table, batch):
+        if batch.endswith("-000000000002"):
+            rows = rows.limit(3)
+        write_batch_rows(rows, table, batch)
+        if batch[-1] in "12":
+            raise RuntimeError("connection lost after the write")
+
+    run_ingest(stream(spark, split_source(spark, scratch, "sf0.001")), config, writer=fail_after_writing)
+    held = spark.read.parquet(config.quarantine).select(*read_observations(spark, config.table).columns)
+    assert stored(spark, config.table) + normalised(held.collect()) == expected(spark, "sf0.001")
+
+
 def test_raise_policy_stops_the_query(spark, scratch):
     config = ingest_config(f"{scratch}/ingest")
 
