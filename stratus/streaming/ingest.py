@@ -103,7 +103,11 @@ def stored_rows(spark: SparkSession, table: str, batch: str) -> DataFrame:
 
 def batch_handler(config: IngestStreamConfig,
                   writer: Callable[[DataFrame, str, str], None] = write_batch_rows):
-    """The foreachBatch function of the ingest: write, count, preview, quarantine."""
+    """The foreachBatch function of the ingest: write, count, preview, quarantine.
+
+    Rows are counted while ``writer`` writes them. It must not shuffle them: adaptive
+    execution drops the count of a shuffle that turns out empty.
+    """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
