@@ -90,11 +90,11 @@ def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFram
     return fields.drop(CORRUPT_COLUMN)
 
 
-def readings(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
-    """``keep`` columns, the 17 reading columns and the weather array of each JSON-object record."""
+def readings(records: DataFrame, keep=(), value: str = "value", fields=()) -> DataFrame:
+    """``keep`` columns, top-level message ``fields``, the 17 reading columns and the weather array of each JSON-object record."""
     parsed = parsed_fields(records, keep, value)
     message = F.struct(*[F.col(f"`{name}`") for name in parsed.columns if name not in keep])
-    return parsed.select(*keep, *reading_columns(message), F.col("weather"))
+    return parsed.select(*keep, *fields, *reading_columns(message), F.col("weather"))
 
 
 def condition_count(weather: Column | str = "weather") -> Column:
@@ -152,6 +152,12 @@ def explode_conditions(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     return explode_readings(narrow, keep=["partition", "offset"])
 
 
+def first_observations(records: DataFrame, n: int, key=RECORD_KEY) -> DataFrame:
+    """The first ``n`` observation rows by partition, offset and position."""
+    rows = explode_conditions(records, key).orderBy("partition", "offset", "position").limit(n)
+    return with_derived(rows).select(*OBSERVATION_COLUMNS)
+
+
 def comfort_rows(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Comfort tier of every observation row, keyed by partition, offset, position."""
     rows = explode_conditions(records, key)

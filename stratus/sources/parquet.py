@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from stratus.functions.schema import OBSERVATION_SCHEMA
 from stratus.functions.time import DATE_COLUMN, utc_date
@@ -42,6 +43,21 @@ def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per
     writer.parquet(path)
 
 
+def create_table(spark: SparkSession, path: str, schema: T.StructType | str, partition_cols) -> None:
+    """Makes an empty partitioned table at ``path``; an existing one keeps its rows."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def read_partition(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The rows in one partition's folder, or None if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_observation_batch(rows: DataFrame, table: str, batch: str, rebalance: bool = False) -> None:
     """Writes observation rows as batch ``batch`` of the Parquet table at ``table``.
 
