@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Top-level keys of a JSON object, each value kept as its raw JSON text.
 _TOP_LEVEL = "map<string,string>"
-# Top-level keys of a JSON object, each value kept as a parsed variant.
-_TOP_LEVEL_VARIANT = "map<string,variant>"
 
 
 def decode_utf8(value: Column | str) -> Column:
@@ -67,20 +65,23 @@ def with_top_level_key(body: Column | str, key: str, number: Column) -> Column:
     the rest of the text is kept byte for byte, so number spelling, bare NaN
     and white space survive. An existing key is replaced by rebuilding the
     object from its parsed members; every other key, nested value and null is
-    kept. Null unless ``body`` is a JSON object.
+    kept. An object that cannot be rebuilt without a change (a repeated key,
+    bare NaN) gets the member at its end, where it overrides the earlier one.
+    Null unless ``body`` is a JSON object.
     """
     body = F.col(body) if isinstance(body, str) else body
-    fields = top_level_fields(body)
+    present = probe_object(body, [key])[key].isNotNull() | body.contains(json.dumps(key))
     member = F.concat(F.lit(json.dumps(key) + ": "), number.cast("bigint").cast("string"))
     rest = F.regexp_replace(body, r"^\s*\{", "")
-    inserted = F.concat(F.lit("{"), member,
-                        F.when(F.size(fields) > 0, F.lit(", ")).otherwise(F.lit("")), rest)
-    parsed = F.from_json(body, _TOP_LEVEL_VARIANT)
+    empty = body.rlike(r"^\s*\{\s*\}\s*$")
+    inserted = F.concat(F.lit("{"), member, F.when(empty, F.lit("")).otherwise(F.lit(", ")), rest)
+    appended = F.concat(F.regexp_replace(body, r"\}\s*$", ", "), member, F.lit("}"))
+    parsed = F.when(~body.rlike("NaN|Infinity"), F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>"))
     kept = F.map_filter(parsed, lambda k, _v: k != F.lit(key))
     rebuilt = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), number.cast("bigint").cast("variant"))))
-    return (F.when(fields.isNull() | ~is_json_object(body), F.lit(None).cast("string"))
-            .when(F.map_contains_key(fields, key), rebuilt)
-            .otherwise(inserted))
+    return (F.when(~is_json_object(body), F.lit(None).cast("string"))
+            .when(~present | empty, inserted)
+            .otherwise(F.coalesce(rebuilt, appended)))
 
 
 def encode_utf8(text: Column | str) -> Column:

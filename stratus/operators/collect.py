@@ -9,10 +9,10 @@ error texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.json import encode_utf8, is_json_object, with_top_level_key
+from stratus.functions.json import encode_utf8, is_json_object, probe_object, with_top_level_key
 from stratus.functions.masking import mask_api_key
 from stratus.functions.time import to_instant
 
@@ -68,6 +68,13 @@ def is_usable(body: str = "body") -> Column:
     return is_json_object(F.col(body))
 
 
+def has_conditions(body: Column) -> Column:
+    """True when the body is a JSON object whose weather is an array with elements."""
+    weather = probe_object(body, ["weather"])["weather"]
+    elements = F.when(weather.startswith("["), F.from_json(weather, "array<string>"))
+    return is_json_object(body) & F.coalesce(F.size(elements) > 0, F.lit(False))
+
+
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """One row per request that raised or whose body is not a JSON object."""
     raised = F.col("status").isNull()
@@ -99,11 +106,33 @@ def collect_messages(responses: DataFrame, locations: DataFrame) -> DataFrame:
                        F.when(published, stamp_payload()).alias("payload"), error.alias("error"))
 
 
-def topic_records(payloads: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
-    """Payloads as keyless topic records carrying UTF-8 JSON values."""
+def topic_records(payloads: DataFrame, topic: str = MESSAGE_TOPIC, *more: Column | str) -> DataFrame:
+    """Payloads as keyless topic records carrying UTF-8 JSON values, and ``more`` columns."""
     return payloads.select("response_id", F.lit(topic).alias("topic"),
                            F.lit(None).cast("binary").alias("key"),
-                           encode_utf8(F.col("payload")).alias("value"))
+                           encode_utf8(F.col("payload")).alias("value"), *more)
+
+
+def poll_coverage(locations: DataFrame, responses: DataFrame, rounds: int) -> DataFrame:
+    """Per active location: rounds 0 to ``rounds - 1`` answered, failed and missed, and the longest run of unanswered ones.
+
+    A round is answered if any of its responses carries weather conditions, and missed without a response.
+    """
+    usable = F.col("status").isNotNull() & has_conditions(F.col("body"))
+    tried = (responses.where(F.col("round_no").between(0, rounds - 1)).groupBy("location_id", "round_no")
+             .agg(F.bool_or(usable).alias("answered")))
+    # A location has one row per round at most.
+    before = Window.partitionBy("location_id").orderBy("round_no").rowsBetween(Window.unboundedPreceding, -1)
+    answered_round = F.when(F.col("answered"), F.col("round_no"))
+    pause = answered_round - F.coalesce(F.last(answered_round, ignorenulls=True).over(before), F.lit(-1)) - 1
+    found = (tried.withColumn("pause", pause).groupBy("location_id").agg(
+        F.count_if("answered").alias("answered"), F.count_if(~F.col("answered")).alias("failed"),
+        F.greatest(F.max("pause"), rounds - 1 - F.coalesce(F.max(answered_round), F.lit(-1))).alias("gap")))
+    none = F.lit(0).cast("bigint")
+    return locations.where("active").select("location_id").join(found, "location_id", "left").select(
+        "location_id", F.coalesce("answered", none).alias("answered"), F.coalesce("failed", none).alias("failed"),
+        (rounds - F.coalesce("answered", none) - F.coalesce("failed", none)).alias("missed"),
+        F.coalesce("gap", F.lit(rounds)).cast("bigint").alias("longest_gap"))
 
 
 def poll_plan(locations: DataFrame, start, pause_s: int = POLL_PAUSE_S,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratus.operators import collect
 from stratus.session import job_folder
 from stratus.sources.tables import API_RESPONSES, LOCATIONS, read_table
-from stratus.sources.topic import write_record_files
+from stratus.sources.topic import TopicSink, write_record_files
 
 # Start of the polling run planned when none is given.
 DEFAULT_POLL_START = "2026-03-15T06:00:00+00:00"
@@ -88,12 +88,19 @@ def poll_rounds(spark: SparkSession, folder: str, start=DEFAULT_POLL_START,
     return collect.poll_plan(_locations(spark, folder), start, pause_s, run_length_s)
 
 
+def poll_coverage(spark: SparkSession, folder: str, pause_s: int = collect.POLL_PAUSE_S,
+                  run_length_s: int = 30 * 24 * 3600) -> DataFrame:
+    """How completely a finished polling run (by default 30 days) answered its plan, per active location."""
+    return collect.poll_coverage(_locations(spark, folder), _responses(spark, folder), -(-run_length_s // pause_s))
+
+
 def live_weather_poll(spark: SparkSession, folder: str, base_url: str, api_key: str, start=None,
                       output: str | None = None, pause_s: int = collect.POLL_PAUSE_S,
-                      run_length_s: int = collect.RUN_LENGTH_S, max_parallel_requests: int = 8) -> DataFrame:
-    """Polls the API for every active location every ``pause_s`` for ``run_length_s`` and publishes.
+                      run_length_s: int = collect.RUN_LENGTH_S, max_parallel_requests: int = 8,
+                      sink: TopicSink | None = None) -> DataFrame:
+    """Polls the API for every active location every ``pause_s`` for ``run_length_s`` and publishes to ``sink``.
 
-    Needs network access to the API. Returns every answer's collect row.
+    Without a sink, records go to the topic files under ``output``. Needs network access to the API. Returns every answer's collect row.
     """
     from datetime import datetime, timezone
 
@@ -105,7 +112,7 @@ def live_weather_poll(spark: SparkSession, folder: str, base_url: str, api_key:
     start = start or datetime.now(timezone.utc)
     query = start_poll_stream(spark, _locations(spark, folder), http_fetcher(base_url, api_key), output,
                               f"{output}/checkpoint", start, pause_s, run_length_s,
-                              max_parallel_requests=max_parallel_requests)
+                              max_parallel_requests=max_parallel_requests, sink=sink)
     done, planned = run_poll(query, pause_s, run_length_s, timeout_s=run_length_s + 2 * pause_s), total_rounds(pause_s, run_length_s)
     if done < planned:
         raise TimeoutError(f"{done} of {planned} polling rounds were answered in time; their answers are in {output}")

@@ -11,7 +11,7 @@ from stratus.operators import ingest, report, summaries
 from stratus.plans.report_jobs import DEFAULT_AS_OF
 from stratus.session import job_folder
 from stratus.sources.parquet import append_observations, read_batch, replace_partitions
-from stratus.sources.tables import WEATHER_MESSAGES, read_table
+from stratus.sources.tables import WEATHER_MESSAGES, as_observations, read_observations_or_empty, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +45,18 @@ def ingest_observations(spark: SparkSession, folder: str, table: str | None = No
     return ingest_messages(_records(spark, folder), table, quarantine)
 
 
+def recover_lost_rows(records: DataFrame, table: str) -> DataFrame:
+    """Appends the observation rows that ``records`` give and ``table`` lacks, and returns them.
+
+    Rows are compared whole and with their number of copies: a row given a
+    times and stored b times is appended a - b times. A second run finds none.
+    """
+    spark = records.sparkSession
+    stored = as_observations(read_observations_or_empty(spark, table))
+    batch = append_observations(as_observations(ingest.ingest_observations(records)).exceptAll(stored), table)
+    return read_batch(spark, table, batch)
+
+
 def flatten_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 reading columns and condition count of every JSON-object record."""
     return ingest.flatten_messages(_records(spark, folder))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.schema import OBSERVATION_COLUMNS
 from stratus.functions.time import DATE_COLUMN, report_date, utc_date
 from stratus.operators import quality, report, summaries
 from stratus.session import job_folder
 from stratus.sources.parquet import replace_partitions
-from stratus.sources.tables import WEATHER_DATA, read_observations, read_table
+from stratus.sources.tables import WEATHER_DATA, as_observations, read_observations, read_table
 
 # Run time of a report when none is given; a scheduled run passes its own.
 DEFAULT_AS_OF = "2026-03-16T12:00:00+00:00"
@@ -162,6 +163,22 @@ def write_daily_report(obs: DataFrame, output: str, as_of=DEFAULT_AS_OF, tz: str
     return rows.select(F.lit(day).alias("report_date"), *report.REPORT_COLUMNS)
 
 
+def quarantine_and_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = "UTC",
+                          output: str | None = None) -> DataFrame:
+    """Sets rows that fail the quality check aside, then builds the daily report from the others.
+
+    One write stores both parts, ``place=quarantine`` and ``place=table``, so no
+    row is in both or lost. Returns every row with its place and reason.
+    """
+    output = output or job_folder(spark, "quarantine_and_report")
+    judged = quality.with_fault(as_observations(_observations(spark, folder)))
+    placed = judged.withColumn("place", F.when(F.col("reason").isNull(), "table").otherwise("quarantine"))
+    replace_partitions(placed, f"{output}/weather_data", ["place"])
+    stored = spark.read.schema(placed.schema).parquet(f"{output}/weather_data")
+    write_daily_report(as_observations(stored.where("place = 'table'")), f"{output}/report", as_of, tz)
+    return stored.select("place", "reason", *OBSERVATION_COLUMNS)
+
+
 def daily_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, tz: str = "UTC",
                  output: str | None = None) -> DataFrame:
     """The daily report over the stored table: gate first, then the views for the report date."""

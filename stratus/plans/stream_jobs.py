@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from stratus.session import job_folder
 from stratus.sources.tables import (
-    API_RESPONSES, LOCATIONS, WEATHER_MESSAGES, read_observations, read_table, stream_path,
+    API_RESPONSES, LOCATIONS, WEATHER_MESSAGES, read_observations, read_observations_or_empty, read_table, stream_path,
 )
-from stratus.sources.topic import read_record_files
+from stratus.sources.topic import read_published, read_record_files
 from stratus.streaming.collect import start_collect_stream
 from stratus.streaming.ingest import IngestStreamConfig, run_for, start_ingest_stream
 
@@ -41,9 +41,9 @@ def run_ingest(records: DataFrame, config: IngestStreamConfig, **start_options)
 
 
 def stream_ingest(spark: SparkSession, folder: str, output: str | None = None, counts: bool = True,
-                  preview: bool = False) -> IngestStreamConfig:
+                  preview: bool = False, **options) -> IngestStreamConfig:
     base = output or job_folder(spark, "stream_ingest")
-    return run_ingest(record_stream(spark, folder), ingest_config(base, counts=counts, preview=preview))
+    return run_ingest(record_stream(spark, folder), ingest_config(base, counts=counts, preview=preview, **options))
 
 
 def stream_ingest_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -58,19 +58,52 @@ def stream_batch_counts(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(config.batch_counts).select(F.col("batch_id").cast("bigint"), "rows")
 
 
-def batch_preview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Streams the topic and returns up to five stored rows of each micro-batch."""
-    config = stream_ingest(spark, folder, output, counts=False, preview=True)
+def batch_preview(spark: SparkSession, folder: str, output: str | None = None, in_order: bool = False) -> DataFrame:
+    """Streams the topic and returns up to five stored rows of each micro-batch, with ``in_order`` the first ones."""
+    config = stream_ingest(spark, folder, output, counts=False, preview=True, preview_in_order=in_order)
     preview = spark.read.parquet(config.preview)
     return preview.select(F.col("batch_id").cast("bigint"), *[c for c in preview.columns if c != "batch_id"])
 
 
+def answer_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored API answers of ``folder`` as a stream."""
+    return spark.readStream.schema(read_table(spark, folder, API_RESPONSES).schema).parquet(stream_path(folder, API_RESPONSES))
+
+
+def collect_and_ingest(answers: DataFrame, locations: DataFrame, output: str, config: IngestStreamConfig,
+                       records: DataFrame | None = None, seconds: float | None = None) -> bool:
+    """Collector and ingest side by side: answers are published to ``output/topic``, and the ingest reads them there.
+
+    ``records`` are further topic records to ingest. Ends when the collector has
+    drained its answers, or after ``seconds``, and everything published is
+    ingested; a failure of one stops both. Returns whether the answers were drained.
+    """
+    published = read_published(answers.sparkSession, f"{output}/topic")
+    ingest = start_ingest_stream(published if records is None else records.unionByName(published), config, available_now=False)
+    collector = None
+    try:
+        collector = start_collect_stream(answers, locations, output, f"{output}/checkpoint")
+        drained = run_for(collector, seconds)
+        ingest.processAllAvailable()
+        return drained
+    finally:
+        for query in filter(None, (collector, ingest)):
+            query.stop()
+
+
+def collect_to_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Carries the stored API answers through the message topic into a new observation table."""
+    base = output or job_folder(spark, "collect_to_table")
+    # Every answer is published once, so its record needs no deduplication.
+    config = ingest_config(f"{base}/ingest", preview=False, dedupe_key=None)
+    collect_and_ingest(answer_stream(spark, folder), read_table(spark, folder, LOCATIONS), f"{base}/collect", config)
+    return read_observations_or_empty(spark, config.table)
+
+
 def stream_collect_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the stored API answers through the collector and returns every answer's row."""
     base = output or job_folder(spark, "stream_collect")
-    answers = spark.readStream.schema(read_table(spark, folder, API_RESPONSES).schema) \
-        .parquet(stream_path(folder, API_RESPONSES))
-    run_for(start_collect_stream(answers, read_table(spark, folder, LOCATIONS), base, f"{base}/checkpoint"))
+    run_for(start_collect_stream(answer_stream(spark, folder), read_table(spark, folder, LOCATIONS), base, f"{base}/checkpoint"))
     rows = spark.read.parquet(f"{base}/answers")
     return rows.select("response_id", "location_id", "city", "country", "fetched_at", "published",
                        "payload", F.col("error"))

@@ -7,9 +7,19 @@ broker where none is reachable and serves replays of landed records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.functions.schema import RECORD_SCHEMA
+from stratus.sources.parquet import create_table, read_partition, replace_partitions
+
+# Publishes the records of one micro-batch, given with its id.
+TopicSink = Callable[[DataFrame, int], None]
+# Records as a collector stores them, one folder per micro-batch.
+PUBLISHED_DDL = ("response_id bigint, topic string, key binary, value binary, location_id bigint, timestamp timestamp, "
+                 "batch_id bigint")
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -49,6 +59,32 @@ def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def kafka_sink(servers: str, topic: str) -> TopicSink:
+    """A sink that publishes to a Kafka topic. A batch that runs again after a failure is published again."""
+    return lambda records, batch_id: write_kafka(records, servers, topic)
+
+
+def file_sink(path: str) -> TopicSink:
+    """A sink that stores each batch once: its folder appears whole, and a batch that has one is left as it is."""
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        if read_partition(records.sparkSession, f"{path}/batch_id={batch_id}", records.schema) is None:
+            replace_partitions(records.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
+
+    return publish
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the records that ``file_sink`` stores at ``path``, in the shape of topic records.
+
+    The response id stands as offset, in a partition of its own. The reader may start before the sink.
+    """
+    create_table(spark, path, PUBLISHED_DDL, ["batch_id"])
+    records = spark.readStream.schema(PUBLISHED_DDL).parquet(path)
+    return records.select("topic", F.lit(-1).alias("partition"), F.col("response_id").alias("offset"), "timestamp",
+                          F.lit(0).alias("timestamp_type"), "key", "value")
+
+
 def write_record_files(records: DataFrame, path: str) -> None:
     """Appends records to the Parquet form of the topic."""
     records.write.mode("append").parquet(path)

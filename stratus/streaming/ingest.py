@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from stratus.functions.schema import OBSERVATION_SCHEMA, RECORD_KEY
 from stratus.functions.time import utc_date
-from stratus.operators.ingest import ingest_observations, observations
+from stratus.operators.ingest import first_observations, ingest_observations, observations
 from stratus.sources.parquet import read_batch, replace_partitions, write_observation_batch
 from stratus.sources.tables import as_observations
 
@@ -47,6 +47,8 @@ class IngestStreamConfig:
     quarantine: table of failed batches, with batch_id and error text.
     batch_counts: table of (batch_id, rows), one row per micro-batch.
     preview: table of up to ``preview_rows`` stored rows per batch.
+    preview_in_order: preview the first rows by partition, offset and
+        position, the same in every run, at the cost of a second parse.
     dedupe_key: columns that identify a record; copies within a batch are
         dropped. None for sources whose every row is its own record.
     record_keys: table of the keys of every batch; with it, copies in later
@@ -61,6 +63,7 @@ class IngestStreamConfig:
     batch_counts: str | None = None
     preview: str | None = None
     preview_rows: int = 5
+    preview_in_order: bool = False
     dedupe_key: tuple | None = RECORD_KEY
     record_keys: str | None = None
     batch_prefix: str = "stream"
@@ -139,7 +142,8 @@ def batch_handler(config: IngestStreamConfig,
             counts = spark.createDataFrame([(batch_id, produced)], "batch_id bigint, rows bigint")
             replace_partitions(counts.withColumn("batch", F.col("batch_id")), config.batch_counts, ["batch"])
         if config.preview and config.preview_rows > 0 and produced and failed_batch is None:
-            sample = read_batch(spark, config.table, batch).limit(config.preview_rows)
+            sample = (first_observations(batch_df, config.preview_rows) if config.preview_in_order
+                      else read_batch(spark, config.table, batch).limit(config.preview_rows))
             replace_partitions(sample.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                                config.preview, ["batch_id"])
 

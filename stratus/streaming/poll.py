@@ -22,6 +22,7 @@ from stratus.operators.collect import POLL_PAUSE_S, RUN_LENGTH_S, location_query
 from stratus.sources.http import Fetch, fetch_answers
 from stratus.sources.parquet import replace_partitions
 from stratus.sources.poll_source import round_stream, total_rounds
+from stratus.sources.topic import TopicSink
 from stratus.streaming.collect import collect_batch_handler
 
 
@@ -34,9 +35,9 @@ def landed_answers(spark, output: str, batch_id: int) -> DataFrame | None:
 
 
 def poll_batch_handler(locations: DataFrame, fetch: Fetch, output: str,
-                       max_parallel_requests: int | None = None):
+                       max_parallel_requests: int | None = None, sink: TopicSink | None = None):
     """foreachBatch function of the live collector."""
-    publish = collect_batch_handler(locations, output)
+    publish = collect_batch_handler(locations, output, sink=sink)
 
     def handle(rounds: DataFrame, batch_id: int) -> None:
         spark = rounds.sparkSession
@@ -53,19 +54,21 @@ def poll_batch_handler(locations: DataFrame, fetch: Fetch, output: str,
             replace_partitions(fetched.withColumn("batch_id", F.lit(batch_id)),
                                f"{output}/answers_landed", ["batch_id"])
             answers = landed_answers(spark, output, batch_id)
-        publish(answers, batch_id)
+        if answers is not None:  # none without an active location
+            publish(answers, batch_id)
 
     return handle
 
 
 def start_poll_stream(spark, locations: DataFrame, fetch: Fetch, output: str, checkpoint: str, start,
                       pause_s: int = POLL_PAUSE_S, run_length_s: int = RUN_LENGTH_S, speedup: float = 1.0,
-                      anchor_s: float | None = None, max_parallel_requests: int | None = None) -> StreamingQuery:
+                      anchor_s: float | None = None, max_parallel_requests: int | None = None,
+                      sink: TopicSink | None = None) -> StreamingQuery:
     """Starts polling: a trigger every pause (divided by ``speedup``), one round per trigger."""
     rounds = round_stream(spark, start, pause_s, run_length_s, speedup, anchor_s)
     trigger_s = max(pause_s / speedup, 0.1)
     return (rounds.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(poll_batch_handler(locations, fetch, output, max_parallel_requests))
+            .foreachBatch(poll_batch_handler(locations, fetch, output, max_parallel_requests, sink))
             .trigger(processingTime=f"{trigger_s} seconds").start())
 
 

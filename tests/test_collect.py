@@ -110,3 +110,37 @@ def test_a_replayed_collector_batch_publishes_once(spark, scratch):
     assert topic.count() == 4 + 2
     assert topic.select("batch_id", "response_id").distinct().count() == topic.count()
     assert spark.read.parquet(f"{scratch}/out/fetch_failures").count() == 3
+
+
+def test_the_fetch_time_replaces_an_existing_one(spark):
+    """Made-up bodies that have a timestamp already, some of which no parser can rebuild unchanged."""
+    from pyspark.sql.functions import lit
+    from stratus.functions.json import with_top_level_key
+    bodies = ['{"timestamp": 5, "a": NaN}', '{"timestamp": 1, "n": {"x": 1, "x": 2}}', '{"timestamp": 1, "timestamp": 2}',
+              '{"timestamp": "x}", "a": null, "b": {"timestamp": 3}}', '{"b": {"timestamp": 3}}', '{}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    plain = lambda text, **more: str(sorted((json.loads(text) | more).items()))  # text, as NaN never equals NaN
+    for r in rows.select("body", with_top_level_key("body", "timestamp", lit(9)).alias("payload")).collect():
+        assert plain(r.payload) == plain(r.body, timestamp=9)
+
+
+def test_poll_coverage(spark):
+    from stratus.operators.collect import poll_coverage
+    places = spark.createDataFrame([(1, True), (2, True), (3, False), (4, True)], "location_id bigint, active boolean")
+    good, bare = '{"weather": [null]}', '{"weather": []}'
+    answers = [(1, 2, 200, bare), (1, 2, 404, good), (1, 3, 200, bare), (1, 5, None, good), (1, 7, 200, good), (1, 12, 200, good),
+               (2, 0, 200, "[]"), (3, 0, 200, good)]
+    found = poll_coverage(places, spark.createDataFrame(answers, "location_id bigint, round_no int, status int, body string"), 10)
+    # Location 1 is answered in rounds 2 and 7, so rounds 3 to 6 are its longest silence.
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 6, 4), (2, 0, 1, 9, 10), (4, 0, 0, 10, 10)]
+
+
+def test_collected_answers_reach_the_table(spark, scratch):
+    from stratus.operators import collect, ingest
+    from stratus.plans import stream_jobs
+    from stratus.sources.tables import read_table
+    from tests.compare import normalised
+    folder = data_dir("odd")
+    usable = collect.stamped_payloads(read_table(spark, folder, "api_responses").where("status is not null"))
+    expected = normalised(ingest.observations(collect.topic_records(usable)).collect())
+    assert normalised(stream_jobs.collect_to_table(spark, folder, scratch).collect()) == expected

@@ -133,3 +133,11 @@ def test_preview_rows_are_stored_rows(spark, scratch):
         assert len(rows) == min(5, n)
     cols = read_observations(spark, config.table).columns
     assert all(table[row] > 0 for row in normalised(preview.select(*cols).collect()))
+
+
+def test_ordered_preview_is_the_same_in_every_run(spark, scratch):
+    from stratus.plans import stream_jobs
+    first, again = (stream_jobs.batch_preview(spark, data_dir("odd"), f"{scratch}/{n}", in_order=True).collect() for n in "ab")
+    assert len(first) == 5 and normalised(first) == normalised(again)
+    rows = ingest.first_observations(read_table(spark, data_dir("odd"), "weather_messages"), 5)
+    assert normalised(r[1:] for r in first) == normalised(rows.collect())

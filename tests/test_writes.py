@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.functions.checks import is_incomplete, is_out_of_range
 from stratus.operators.quality import QualityGateError
 from stratus.plans import ingest_jobs, report_jobs
+from stratus.sources.parquet import append_observations
 from stratus.sources.tables import read_table
 from tests.compare import normalised
 from tests.conftest import data_dir
@@ -80,14 +81,42 @@ def test_daily_run_stops_at_a_failing_gate(spark, scratch):
         read_table(spark, data_dir("sf0.001"), "api_responses").count()
 
 
-def test_daily_run_reports_after_a_passing_gate(spark, scratch):
+def test_quarantine_leaves_a_table_that_passes(spark, scratch):
+    folder, out = data_dir("odd"), f"{scratch}/out"
+    rows = report_jobs.quarantine_and_report(spark, folder, output=out)
+    assert normalised(rows.drop("place", "reason").collect()) == normalised(
+        read_table(spark, folder, "weather_data").select(*rows.columns[2:]).collect())
+    bad = is_incomplete() | is_out_of_range()
+    assert rows.where((F.col("place") == "quarantine") != bad).count() == 0 < rows.where(bad).count()
+    assert rows.where((F.col("place") == "quarantine") != F.col("reason").isNotNull()).count() == 0
+    assert os.path.isdir(f"{out}/report/condition_share/report_date=2026-03-15")
+
+
+def test_lost_rows_are_recovered_once(spark, scratch):
+    records, table = read_table(spark, data_dir("odd"), "weather_messages"), f"{scratch}/table"
+    every = ingest_jobs.recover_lost_rows(records, table)  # no table yet
+    full = normalised(every.collect())
+    assert full == normalised(ingest_jobs.ingest_observations(spark, data_dir("odd")).collect())
+    assert ingest_jobs.recover_lost_rows(records, table).count() == 0
+    part = f"{scratch}/part"
+    append_observations(every.where("city = 'Sydney'"), part)
+    assert normalised(ingest_jobs.recover_lost_rows(records, part).collect()) == \
+        full - normalised(every.where("city = 'Sydney'").collect())
+
+
+def test_daily_run_reports_a_collected_answer(spark, scratch):
+    """One made-up answer for Sydney passes from the collector into the day's report."""
     from stratus.plans import daily_jobs
     source, folder = data_dir("sf0.01"), f"{scratch}/warehouse"
-    for name in ("locations", "api_responses"):
-        read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
+    read_table(spark, source, "locations").write.parquet(f"{folder}/locations.parquet")
+    body = ('{"name": "Sydney", "sys": {"country": "AU"}, "main": {"temp": 21.125, "humidity": 50}, "wind": {"speed": 3.5}, '
+            '"weather": [{"main": "Clear"}], "dt": 1773576000}')  # 2026-03-15 12:00 UTC
+    answers = read_table(spark, source, "api_responses").where("status = 200").limit(1)
+    answers.withColumn("body", F.lit(body)).write.parquet(f"{folder}/api_responses.parquet")
     read_table(spark, source, "weather_messages").limit(0).write.parquet(f"{folder}/weather_messages.parquet")
     clean = read_table(spark, source, "weather_data").where(~is_incomplete() & ~is_out_of_range())
     clean.write.parquet(f"{folder}/weather_data.parquet")
     steps = {r.step: r for r in daily_jobs.daily_run(spark, folder, output=f"{scratch}/day").collect()}
     assert [steps[s].status for s in ("collect_and_ingest", "quality_gate", "daily_report")] == ["done"] * 3
-    assert os.path.isdir(f"{scratch}/day/report/condition_share/report_date=2026-03-15")
+    series = spark.read.parquet(f"{scratch}/day/report/temperature_series/report_date=2026-03-15")
+    assert series.where("temperature = 21.125").count() == 1
