@@ -41,7 +41,8 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], max_
     sample = (labelled.select("doc_id", number.cast("double").alias("label")).where("label >= 0")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
     path = f"{job_folder(docs.sparkSession, 'domains')}/rows"
-    with_features(docs.select("doc_id", "text").join(sample, "doc_id")).select("label", "mix_features").write.parquet(path)
+    # The sample is small whatever the corpus, so the texts stay where they are.
+    with_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).select("label", "mix_features").write.parquet(path)
     return LogisticRegression(regParam=0.01, maxIter=60, family="multinomial", featuresCol="mix_features",
                               probabilityCol="mix_probability", rawPredictionCol="", predictionCol="",
                               ).fit(docs.sparkSession.read.parquet(path))
@@ -109,7 +110,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
         even = F.array(*[F.lit(1.0 / len(domains)) for _ in domains])
         return docs.withColumns({"n_tokens": F.size(split_words(F.col("text"))).cast("long"), "posteriors": even, "rate": F.lit(1.0)})
     model = train_domains(docs, known, domains, max_rows)
+    # Classified once; the steps read two columns of the result.
     path = f"{job_folder(docs.sparkSession, 'mixing')}/members"
-    with_posteriors(docs.select("text"), model, domains).select("n_tokens", "posteriors").write.parquet(path)
-    members = docs.sparkSession.read.schema("n_tokens long, posteriors array<double>").parquet(path)
-    return with_posteriors(docs, model, domains).withColumn("rate", fit_rates(members, targets))
+    members = with_posteriors(docs, model, domains)
+    members.write.parquet(path)
+    members = docs.sparkSession.read.schema(members.schema).parquet(path)
+    return members.withColumn("rate", fit_rates(members, targets))
