@@ -52,6 +52,19 @@ def test_templates_with_variable_fields_are_dropped(spark):
     assert [rows[12 + i].text for i in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_long_passages_of_two_texts_are_dropped(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    for n in (50, 51, 70, 300):
+        passage, ends, short = words(n), [words(k) for k in (9, 30, 1, 80)], words(49)
+        named, own = (words(30), words(30)), (words(1), words(1))
+        texts = [f"{ends[0]} {passage} {ends[1]}\n{short}\n{own[0]}\n{named[0]} Ann {named[1]}",
+                 f"{ends[2]} {passage.replace(' ', chr(10), 3)} {ends[3]}\n{short}\n{own[1]}\n{named[0]} Bob {named[1]}"]
+        rows = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+        assert rows[0].text == texts[0] and rows[0].n_dropped == 0
+        assert rows[1].text.split() == f"{ends[2]} {ends[3]} {short} {own[1]}".split()
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(12)] + ["Ä", "42"]
