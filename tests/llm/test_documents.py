@@ -65,6 +65,13 @@ def test_long_passages_of_two_texts_are_dropped(spark):
         assert rows[1].text.split() == f"{ends[2]} {ends[3]} {short} {own[1]}".split()
 
 
+def test_lines_with_a_common_opening_stay(spark):
+    name = lambda i, k: chr(97 + i) * 3 + chr(97 + k)
+    texts = [f"This is a {name(i, 0)} {name(i, 1)}\nThis is a very good {name(i, 2)}\nThis is a line of all" for i in range(20)]
+    rows = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert all(rows[i].text == "\n".join(texts[i].split("\n")[:2]) for i in range(1, 20))
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(12)] + ["Ä", "42"]
