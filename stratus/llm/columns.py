@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 BLANK_CLASS = r"[\x20\x09-\x0D]"
 NOT_BLANK_CLASS = r"[^\x20\x09-\x0D]"
+DIGIT_WORD = rf"(?<!{NOT_BLANK_CLASS})[^\x20\x09-\x0D0-9]*+[0-9]{NOT_BLANK_CLASS}*+"  # a whole word that holds a digit
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -2,10 +2,9 @@
 
 A document fails the base rules if it is short or repeats itself. Beyond
 these, its lines are normalised and hashed, and each line's distinct texts are
-counted per host. Short lines that many texts of a host share are boilerplate
-(menus, notices, sign-offs) and are removed; a document of which too little
-remains is rejected. Longer shared passages are copied prose, which the
-duplicate operators handle.
+counted per host. Lines that many texts of a host share are boilerplate (menus,
+notices, sign-offs) and are removed, whatever their length; a document of which
+too little remains is rejected.
 """
 
 from __future__ import annotations
@@ -15,29 +14,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.columns import BLANK_CLASS, BLANKS, NOT_BLANK_CLASS, let, split_lines, split_words
+from stratus.llm.columns import BLANK_CLASS, BLANKS, DIGIT_WORD, NOT_BLANK_CLASS, let, split_lines, split_words
 
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line of up to ``max_chars`` characters is boilerplate in a host if it occurs in more than
-    ``min_texts`` texts and in more than ``min_share`` of the host's documents. A document that
-    keeps less than ``keep_share`` of its words is depleted."""
+    """A line is boilerplate in a host if it occurs in more than ``min_texts`` texts and in more than
+    ``min_share`` of the host's documents. A document that keeps less than ``keep_share`` of its
+    words is depleted."""
 
     min_texts: int = 20
     min_share: float = 0.005
-    max_chars: int = 300
     keep_share: float = 0.5
 
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+DATA_CHARS = 300  # a longer line made up mostly of words with digits is data, not a notice with a date or number
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, white space and digits."""
+    """Hash of a line without regard to case, white space and digits; long lines of data keep their digits."""
     folded = F.regexp_replace(F.lower(F.btrim(line, F.lit(BLANKS))), BLANK_CLASS + "+", " ")
-    return F.xxhash64(F.regexp_replace(folded, "[0-9]+", "0"))
+    data = (F.length(line) > DATA_CHARS) & (2 * F.length(F.regexp_replace(line, DIGIT_WORD, "")) < F.length(line))
+    return F.xxhash64(F.when(data, folded).otherwise(F.regexp_replace(folded, "[0-9]+", "0")))
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -91,10 +91,10 @@ def boilerplate_by_document(docs: DataFrame, limits: LineLimits, host: str = "so
     """Per document with boilerplate: ``doc_id``, ``boilerplate`` (line keys) and ``boilerplate_words``."""
     docs = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text").where("doc_id is not null")
     # Built inside the generator, so that the hash of a text and the split of a line are computed once.
-    short = let(F.xxhash64("text"), lambda key: F.transform(
-        F.filter(split_lines(F.col("text")), lambda line: (F.length(line) <= limits.max_chars) & line.rlike(NOT_BLANK_CLASS)),
+    filled = let(F.xxhash64("text"), lambda key: F.transform(
+        F.filter(split_lines(F.col("text")), lambda line: line.rlike(NOT_BLANK_CLASS)),
         lambda line: F.struct(key.alias("text_key"), line.alias("raw"), F.size(split_words(line)).alias("words"))))
-    lines = (docs.select("doc_id", "host", F.explode(short).alias("x"))
+    lines = (docs.select("doc_id", "host", F.explode(filled).alias("x"))
              .select("doc_id", "host", "x.text_key", "x.words", line_key(F.col("x.raw")).alias("line")))
     frequent = frequent_lines(lines, docs, limits)
     return (lines.join(frequent, ["host", "line"]).where(F.col("doc_id") != F.col("first_doc"))

@@ -43,6 +43,13 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all(rows[i].kept for i in range(70, 100))
 
 
+def test_long_notices_are_boilerplate(spark):
+    notice = " ".join(f"notice{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(100))
+    texts = [f"{notice} {1990 + i}\n{' '.join(f'w{i}x{k}' for k in range(60 + 60 * (i % 2)))}" for i in range(40)]
+    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(documents(spark, texts, source="s")).collect()}
+    assert all(rows[i].clean_text == texts[i].split("\n")[1] and rows[i].kept == bool(i % 2) for i in range(1, 40))
+
+
 def test_templates_with_variable_fields_are_dropped(spark):
     texts = [f"own words number{i} stay here alone{i}\nUser u{i} logged in from host h{i} today\nshort" for i in range(12)]
     rows = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, texts + ODD_TEXTS, n_lines="clash")).collect()}
