@@ -19,12 +19,13 @@ from stratus.llm.columns import BLANK_CLASS, BLANKS, DIGIT_WORD, NOT_BLANK_CLASS
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is boilerplate in a host if it occurs in more than ``min_texts`` texts and in more than
-    ``min_share`` of the host's documents. A document that keeps less than ``keep_share`` of its
-    words is depleted."""
+    """A line is boilerplate in a host if it occurs in more than ``min_texts`` texts. Lines of fewer than
+    ``min_words`` words recur by chance on large hosts: they must also be in more than ``min_share`` of the
+    host's texts. A document that keeps less than ``keep_share`` of its words is depleted."""
 
     min_texts: int = 20
     min_share: float = 0.005
+    min_words: int = 4
     keep_share: float = 0.5
 
 
@@ -78,12 +79,15 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 def frequent_lines(lines: DataFrame, docs: DataFrame, limits: LineLimits) -> DataFrame:
     """Lines above the limits: ``host``, ``line`` and ``first_doc``, the document that keeps the line."""
-    hosts = docs.groupBy("host").agg(F.count("*").alias("host_docs"))
     # Exact copies of a document count once, so copying a text does not make its lines boilerplate.
-    texts = lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
-    counts = (texts.groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("first_doc"))
+    hosts = (docs.where("text is not null").select("host", F.xxhash64("text").alias("text_key")).distinct()
+             .groupBy("host").agg(F.count("*").alias("host_texts")))
+    texts = lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"), F.max("words").alias("words"))
+    counts = (texts.groupBy("host", "line")
+              .agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("first_doc"), F.max("words").alias("line_words"))
               .where(F.col("n_texts") > limits.min_texts))
-    return (counts.join(hosts, "host").where(F.col("n_texts") > limits.min_share * F.col("host_docs"))
+    return (counts.join(hosts, "host")
+            .where((F.col("line_words") >= limits.min_words) | (F.col("n_texts") > limits.min_share * F.col("host_texts")))
             .select("host", "line", "first_doc"))
 
 

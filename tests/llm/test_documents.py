@@ -50,6 +50,18 @@ def test_long_notices_are_boilerplate(spark):
     assert all(rows[i].clean_text == texts[i].split("\n")[1] and rows[i].kept == bool(i % 2) for i in range(1, 40))
 
 
+def test_boilerplate_limit_does_not_rise_with_the_host(spark):
+    notice, short = "All prices include value added tax", "Read more"
+    texts = [f"{notice}\n{short}\nown{i}" for i in range(25)] + [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(6000)]
+    docs = documents(spark, texts, source="s")
+    rows = {r.doc_id: r.clean_text for r in quality_rules.apply_quality_rules(docs).where("doc_id < 25").collect()}
+    assert all(notice not in rows[i] and short in rows[i] for i in range(1, 25))
+    # Exact copies do not raise the limit of short lines either.
+    copies = documents(spark, texts[:25] + ["copy"] * 6000, source="s")
+    rows = {r.doc_id: r.clean_text for r in quality_rules.apply_quality_rules(copies).where("doc_id < 25").collect()}
+    assert all(short not in rows[i] for i in range(1, 25))
+
+
 def test_templates_with_variable_fields_are_dropped(spark):
     texts = [f"own words number{i} stay here alone{i}\nUser u{i} logged in from host h{i} today\nshort" for i in range(12)]
     rows = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, texts + ODD_TEXTS, n_lines="clash")).collect()}
