@@ -9,7 +9,7 @@ counts if the template's key phrase stands where it belongs.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +24,75 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Label to notice and the key phrase that must stand in it.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "general public license version 3"),
-    "lgpl": ("licensed under the gnu lesser general public license version", "lesser general public license"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4"),
-    "mit-release": ("released under the mit license", "the mit license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    "all-rights-reserved": ("all rights reserved", "all rights reserved"),
-}
+# Label, notice and the key phrase that must stand in it; a label has one entry per wording.
+NOTICES = (
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0",
+     "apache org licenses license 2 0"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at https www apache org licenses license 2 0",
+     "https www apache org licenses license 2 0"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
+    ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+     "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+     "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-2.0", "under the terms of the gnu general public license version 2 as published by the free software foundation",
+     "gnu general public license version 2 as published"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
+    ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+     "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation version 3 of the license",
+     "gnu general public license as published by the free software foundation version 3"),
+    ("lgpl", "licensed under the gnu lesser general public license version", "lesser general public license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     "gnu lesser general public license as published"),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation",
+     "gnu library general public license as published"),
+    ("agpl-3.0", "under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license",
+     "gnu affero general public license as published"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license",
+     "gnu free documentation license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", "mozilla public license version 1 1"),
+    ("epl-2.0", "made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("epl-2.0", "made available under the terms of the eclipse public license v 2 0", "eclipse public license v 2 0"),
+    ("epl-1.0", "made available under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+    ("cddl", "subject to the terms of the common development and distribution license", "common development and distribution license"),
+    ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4"),
+    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4"),
+    ("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial 4 0"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4"),
+    ("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike 4 0"),
+    ("cc-by-sa-3.0", "licensed under a creative commons attribution sharealike 3 0 unported license",
+     "creative commons attribution sharealike 3 0"),
+    ("cc-by-nc-sa-4.0", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
+     "creative commons attribution noncommercial sharealike 4 0"),
+    ("cc-by-nc-nd-4.0", "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
+     "creative commons attribution noncommercial noderivatives 4 0"),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights to", "waived all copyright and related or neighboring rights"),
+    ("mit-release", "released under the mit license", "the mit license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice",
+     "and or distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice",
+     "modify and distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is",
+     "fee is hereby granted the software is provided"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+     "contributors may be used to endorse or promote products"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+     "authors be held liable for any damages arising from the use of this software"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1", "sil open font license version 1 1"),
+    ("artistic", "under the terms of the artistic license", "the artistic license"),
+    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
+)
 RARE_WORDS = 3  # rarest words of a template in the index
 LEAST_WORDS = 2  # indexed words that must agree on a place
 
@@ -50,24 +106,21 @@ def lower_words(text: Column) -> Column:
 
 def at(words: Column, start: Column, phrase: list[str]) -> Column:
     """Whether ``phrase`` stands at position ``start``."""
-    test = (start >= 0) & F.lit(True)
-    for k, word in enumerate(phrase):
-        test = test & F.coalesce(F.get(words, start + k) == word, F.lit(False))
-    return test
+    return (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, len(phrase)) == F.lit(phrase))
 
 
-def rarest_words(docs: DataFrame, notices: Mapping[str, tuple[str, str]]) -> dict[str, list[str]]:
+def rarest_words(docs: DataFrame, notices: Sequence[tuple[str, str, str]]) -> dict[str, list[str]]:
     """Per notice its ``RARE_WORDS`` words with the highest inverse document frequency in ``docs``.
 
     Words that a notice repeats are left out, so that a word has one position.
     """
-    vocabulary = sorted({w for notice, _ in notices.values() for w in notice.split()})
+    vocabulary = sorted({w for _, notice, _ in notices for w in notice.split()})
     present = F.array_intersect(F.array(*[F.lit(w) for w in vocabulary]), lower_words(F.col("text")))
     rows = docs.select(F.explode(present).alias("word")).groupBy("word").count().collect()  # one row per licence word
     frequency = {r.word: r["count"] for r in rows}
     rank = lambda word: (math.log1p(frequency.get(word, 0)), word)
-    return {label: sorted([w for w in set(notice.split()) if notice.split().count(w) == 1], key=rank)[:RARE_WORDS]
-            for label, (notice, _) in notices.items()}
+    return {notice: sorted([w for w in set(notice.split()) if notice.split().count(w) == 1], key=rank)[:RARE_WORDS]
+            for _, notice, _ in notices}
 
 
 def notice_places(words: Column, licence_words: Column, notice: list[str], key: list[str], rare: list[str]) -> Column:
@@ -86,7 +139,7 @@ def scored_places(words: Column, licence_words: Column, notice: list[str], key:
     def place(start: Column) -> Column:
         # Positions before the text read as past its end: nothing stands there.
         word = lambda k: F.get(words, F.when(start + k >= 0, start + k).otherwise(F.size(words)))
-        held = sum((F.coalesce(word(k) == w, F.lit(False)).cast("int") for k, w in enumerate(notice)), F.lit(0))
+        held = F.size(F.filter(F.lit(notice), lambda w, k: F.coalesce(word(k) == w, F.lit(False))))
         return F.struct(F.lit(label).alias("label"), start.cast("long").alias("pos"), (held / F.lit(float(len(notice)))).alias("score"))
 
     return F.transform(notice_places(words, licence_words, notice, key, rare), place)
@@ -98,7 +151,7 @@ def phrase_places(words: Column, licence_words: Column, phrase: list[str], label
     return F.transform(starts, lambda x: F.struct(F.lit(label).alias("label"), x["pos"].cast("long").alias("pos")))
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, str]] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """``docs`` with ``n_words``, ``phrases`` (``label``, ``pos``), ``notices`` (``label``, ``pos``, ``score``).
 
     ``phrases`` has every place where a licence is named, ``notices`` every
@@ -119,8 +172,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, str]] = NOTI
         return F.concat(*[phrase_places(words, found, phrase.split(), label) for phrase, label in PHRASES.items()])
 
     def matches(words: Column, found: Column) -> Column:
-        return F.concat(*[scored_places(words, found, notice.split(), key.split(), rare[label], label)
-                          for label, (notice, key) in notices.items()])
+        return F.concat(*[scored_places(words, found, notice.split(), key.split(), rare[notice], label)
+                          for label, notice, key in notices])
 
     scanned = docs.withColumn("license_scan", let(lower_words(F.col("text")), scan))
     return scanned.withColumns({c: F.col(f"license_scan.{c}") for c in ("n_words", "phrases", "notices")}).drop("license_scan")

@@ -135,6 +135,19 @@ def test_license_phrases_and_notices(spark):
     assert not rows[first + 2].notices and not rows[first + 3].notices
 
 
+@pytest.mark.parametrize("label, text", [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\n of this software and associated "
+            "documentation files (the \"Software\"), to deal\n in the Software without restriction"),
+    ("gpl-3.0", "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 "
+                "of the License, or\n# (at your option) any later version."),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies.")])
+def test_standard_licence_texts_are_found(spark, label, text):
+    found = license_index.find_licenses(documents(spark, [f"Some code. {text}"])).first()
+    assert [(n.label, n.score) for n in found.notices] == [(label, 1.0)]
+
+
 def test_learned_formats_find_unlabelled_credentials(spark):
     rng = random.Random(3)
     # Made-up credentials of one format: two letters, then digits and hex letters.
