@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +30,8 @@ PATTERNS = (
 )
 # A regular expression search for a run of 24 is faster than one for every run; longer runs are the same matches.
 HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+SIGNS = "A-Za-z0-9+/_=-"  # characters of a candidate
+LONG = 16  # every automaton scores strings of this length; shorter ones only if an example is as short
 LEARNED = "format"
 STOP = "$"
 ALPHA = 0.05  # the test's chance of keeping equal states apart
@@ -36,16 +39,20 @@ LEAST_GAIN = 0.7  # log-likelihood gain per character over ordinary strings
 MAX_EXAMPLES = 500  # examples that an automaton learns from, per kind
 
 
+CLASSES = str.maketrans({c: k for k, members in (("0", string.digits), ("a", "abcdef"), ("g", string.ascii_lowercase[6:]),
+                                                 ("A", string.ascii_uppercase)) for c in members})
+
+
 def classes(value: str) -> str:
     """A string with each character replaced by its class: digit, hex letter, other lower or upper case, or itself."""
-    return "".join("0" if c in "0123456789" else "a" if "a" <= c <= "f" else "g" if "g" <= c <= "z" else "A" if "A" <= c <= "Z" else c
-                   for c in value) + STOP
+    return value.translate(CLASSES) + STOP
 
 
 class Automaton:
     """A probabilistic automaton: per state, counts and targets of its symbols."""
 
     def __init__(self, examples: list[str]):
+        self.least = min(LONG, *map(len, examples))
         self.counts: list[Counter] = [Counter()]
         self.next: list[dict[str, int]] = [{}]
         for example in examples:
@@ -106,10 +113,10 @@ class Automaton:
                     if a in settled:
                         waiting.append((a, symbol))
 
-    def log_probability(self, value: str) -> float:
-        """Log probability of a string's character classes; a class never seen in a state leaves it there, at a high price."""
+    def log_probability(self, symbols: str) -> float:
+        """Log probability of a string of character classes; a class never seen in a state leaves it there, at a high price."""
         state, total = 0, 0.0
-        for symbol in classes(value):
+        for symbol in symbols:
             seen = self.counts[state][symbol]
             if not seen:
                 total += math.log(UNSEEN)
@@ -119,16 +126,23 @@ class Automaton:
         return total
 
 
-# Chance of each class in ordinary long strings, which are words with few digits and signs, or numbers.
-ORDINARY = ({"0": 0.05, "a": 0.25, "g": 0.6, "A": 0.05, STOP: 0.05}, {"0": 0.94, STOP: 0.05})
+# Chance of each class in ordinary strings, which are words with few digits and signs, numbers, or words in capitals.
+ORDINARY = ({"0": 0.05, "a": 0.25, "g": 0.6, "A": 0.05, STOP: 0.05}, {"0": 0.94, STOP: 0.05}, {"A": 0.94, STOP: 0.05})
 OTHER_CLASS = 0.01
 UNSEEN = 0.002  # chance of a class that an automaton's state never had
 
 
-def format_gain(value: str, automata: dict[str, Automaton]) -> float:
-    """The best automaton's log-likelihood gain per character over ordinary strings."""
-    plain = max(sum(math.log(chances.get(s, OTHER_CLASS)) for s in classes(value)) for chances in ORDINARY)
-    return max((a.log_probability(value) - plain for a in automata.values()), default=-math.inf) / (len(value) + 1)
+def format_gain(symbols: str, automata: dict[str, Automaton]) -> float:
+    """The best automaton's log-likelihood gain per character over ordinary strings, for a string of character classes."""
+    plain = max(sum(math.log(chances.get(s, OTHER_CLASS)) for s in symbols) for chances in ORDINARY)
+    fitting = [a for a in automata.values() if len(symbols) > a.least]
+    return max((a.log_probability(symbols) - plain for a in fitting), default=-math.inf) / len(symbols)
+
+
+def candidates(automata: dict[str, Automaton]) -> re.Pattern:
+    """Pattern of the strings that are long enough for one of the automata."""
+    least = min((a.least for a in automata.values()), default=1)
+    return re.compile(f"(?<![{SIGNS}])[{SIGNS}]{{{least},}}")
 
 
 def pattern_matches(text: str) -> list[tuple[str, int, int]]:
@@ -180,14 +194,17 @@ def find_secrets(docs: DataFrame, automata: dict[str, Automaton], least_gain: fl
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        candidate = candidates(shared.value)
+        # Most words have the classes of another one.
+        likely = lru_cache(1 << 18)(lambda symbols: format_gain(symbols, shared.value) >= least_gain)
         for texts in batches:
-            yield pd.Series([secrets(t) if t else [] for t in texts], dtype=object)
+            yield pd.Series([secrets(t, candidate, likely) if t else [] for t in texts], dtype=object)
 
-    def secrets(text: str) -> list[dict]:
+    def secrets(text: str, candidate: re.Pattern, likely: Callable[[str], bool]) -> list[dict]:
         found = pattern_matches(text)
         taken = list(found)
-        for m in CANDIDATE.finditer(text):
-            if not any(start < m.end() and m.start() < end for _, start, end in taken) and format_gain(m[0], shared.value) >= least_gain:
+        for m in candidate.finditer(text) if shared.value else ():
+            if likely(classes(m[0])) and not any(start < m.end() and m.start() < end for _, start, end in taken):
                 found.append((LEARNED, m.start(), m.end()))
         order = [kind for kind, *_ in PATTERNS] + [LEARNED]
         return [{"kind": k, "start": a, "end": b} for k, a, b in sorted(found, key=lambda x: (x[1], order.index(x[0])))]

@@ -162,6 +162,16 @@ def test_learned_formats_find_unlabelled_credentials(spark):
     assert [tuple(s) for s in rows[len(texts) - 1]] == [("assign", 0, 19)]
 
 
+def test_short_credentials_without_digits_are_scored(spark):
+    rng = random.Random(5)
+    # Made-up credentials: six times a capital and a small letter.
+    fake = lambda: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ") + rng.choice("ghijklmnopqrstuvwxyz") for _ in range(6))
+    automata = secret_scan.learn_formats(spark.createDataFrame([("vendor", fake()) for _ in range(300)], "kind string, value string"))
+    texts = [f"see {fake()} here" for _ in range(30)] + ["Extraordinary circumstances ANNOUNCEMENTS international 123456789012"]
+    rows = {r.doc_id: r.secrets for r in secret_scan.find_secrets(documents(spark, texts), automata).collect()}
+    assert sum(bool(rows[i]) for i in range(30)) >= 27 and not rows[30]
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.apply_quality_rules, line_templates.drop_recurring_lines, license_index.find_licenses,
     lambda docs: secret_scan.find_secrets(docs, {})])
