@@ -74,10 +74,16 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials, by known patterns and by learned formats."""
+def document_secrets(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Where every document holds credentials, by known patterns and by learned formats.
+
+    Formats are learned from the pattern matches and from ``labelled`` (``kind``, ``value``), if given.
+    """
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
-    automata = secret_scan.learn_formats(secret_scan.pattern_credentials(docs))
+    examples = secret_scan.pattern_credentials(docs)
+    if labelled is not None:
+        examples = examples.unionByName(labelled.select("kind", "value"))
+    automata = secret_scan.learn_formats(examples)
     # Out of a generator, so that the columns below do not scan the texts again.
     found = secret_scan.find_secrets(docs, automata).select("doc_id", F.explode(F.array("secrets")).alias("secrets"))
     known = F.filter("secrets", lambda s: s["kind"] != secret_scan.LEARNED)

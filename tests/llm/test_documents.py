@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from stratus.llm import decontamination, license_index, line_templates, quality_rules, secret_scan
+from stratus.llm import decontamination, license_index, line_templates, quality_rules, queries, secret_scan
 from tests.llm.rows import ODD_TEXTS, blank_words, documents, plain_words
 
 
@@ -172,6 +172,16 @@ def test_short_credentials_without_digits_are_scored(spark):
     assert sum(bool(rows[i]) for i in range(30)) >= 27 and not rows[30]
 
 
+def test_formats_are_learned_from_a_given_table(spark, scratch):
+    rng = random.Random(6)
+    # Made-up credentials that never follow a word such as token.
+    fake = lambda: "zk" + "".join(rng.choice("0123456789GHJK") for _ in range(18))
+    documents(spark, [f"see {fake()} here" for _ in range(20)]).write.parquet(f"{scratch}/documents.parquet")
+    labelled = spark.createDataFrame([("vendor", fake()) for _ in range(200)], "kind string, value string")
+    found = lambda *given: queries.document_secrets(spark, scratch, *given).where("spans != ''").count()
+    assert found() == 0 and found(labelled) > 10  # most of them
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.apply_quality_rules, line_templates.drop_recurring_lines, license_index.find_licenses,
     lambda docs: secret_scan.find_secrets(docs, {})])
