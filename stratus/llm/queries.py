@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import (decontamination, html_text, license_index, line_templates, mixing, quality_rules, secret_scan,
-                         simhash, subword_model)
+from stratus.llm import (decontamination, filter_audit, html_text, language_id, license_index, line_templates, mixing,
+                         pivot_clusters, quality_rules, secret_scan, simhash, subword_model)
 from stratus.sources.tables import read_table
 
 DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 # Shares of the tokens that a training mix should have per domain of labelled documents.
 DOMAIN_TARGETS = {"good": 0.85, "plain": 0.14, "toxic": 0.01}
@@ -97,3 +98,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_text.extract_main_text(read_table(spark, folder, PAGES).select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding, and how closely the clusters fit."""
+    found = pivot_clusters.cluster_vectors(read_table(spark, folder, EMBEDDINGS))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document's text, learned from the other documents' labels."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text", "lang")
+    return language_id.identify_languages(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes per language, at every step of every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, LABELS))
