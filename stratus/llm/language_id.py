@@ -120,12 +120,16 @@ def cluster_units(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.nda
 
 
 def sampled(training: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` rows per language with ``place``, by the hash of their doc_id.
+    """Up to ``size`` rows per language with ``place``, by the hash of their doc_id and text.
 
-    The rank is limited within each task first, so a common language makes no large group.
+    Rows are drawn at twice the rate needed before they are ranked, so a common language makes no large group.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return training.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+    hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    counts = training.groupBy("lang").agg(F.count("*").alias("lang_rows"))
+    drawn = (training.join(F.broadcast(counts), "lang").withColumn("draw", hashed)
+             .where(F.col("draw") / (1 << 30) * F.col("lang_rows") <= 2 * size))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id", "text")
+    return drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
 
 
 def language_centroids(training: DataFrame, weights: np.ndarray, plan: LanguagePlan) -> pd.DataFrame:
@@ -143,10 +147,7 @@ def language_centroids(training: DataFrame, weights: np.ndarray, plan: LanguageP
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [centroids[j].tolist() for j in used],
                              "radius": [float(np.quantile(cosine[own == j], 1 - plan.own_share)) for j in used]})
 
-    # Ids are ranked first, so that only texts of the sample move; again after that, as an id can have many rows.
-    ids = sampled(training.select("lang", "doc_id"), plan.sample).select("lang", "doc_id").distinct()
-    sample = sampled(training.join(F.broadcast(ids), ["lang", "doc_id"], "left_semi"), plan.sample)
-    return sample.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, radius double").toPandas()
+    return sampled(training, plan.sample).groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, radius double").toPandas()
 
 
 def identify_languages(docs: DataFrame, plan: LanguagePlan = LanguagePlan()) -> DataFrame:
