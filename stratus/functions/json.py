@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Top-level keys of a JSON object, each value kept as its raw JSON text.
 _TOP_LEVEL = "map<string,string>"
@@ -47,15 +48,27 @@ def probe_object(text: Column | str, string_fields=()) -> Column:
     return F.from_json(text, ddl, _CORRUPT_OPTIONS)
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object and nothing else, false otherwise (never null).
+def one_object(text: Column | str, fields: T.StructType) -> Column:
+    """The ``fields`` of text that is one JSON object and nothing else, in an array of one; null for any other text.
 
-    The reader ignores text after the first value, so the text is read as the
-    only element of an array, where any other text is an error or an element.
+    The reader ignores what follows the value it reads. So the text is read as
+    the only element of an array in a larger object, whose last member comes out
+    only if everything before it is whole. One parse both reads and checks.
     """
     text = F.col(text) if isinstance(text, str) else text
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(elements) == 1) & elements[0].isNotNull(), F.lit(False))
+    outer = T.StructType([T.StructField("objects", T.ArrayType(fields)), T.StructField("end", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":true}')), outer, {"allowSingleQuotes": "false"})
+    whole = lambda p: p["end"] & (F.size(p["objects"]) == 1) & p["objects"][0].isNotNull()
+    # Through arrays, so that the parse stands in the plan once.
+    return F.flatten(F.transform(F.array(parsed), lambda p: F.when(whole(p), p["objects"])))
+
+
+_NO_FIELDS = T.StructType([T.StructField("_", T.BooleanType())])
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one JSON object and nothing else, false otherwise (never null)."""
+    return one_object(text, _NO_FIELDS).isNotNull()
 
 
 def with_top_level_key(body: Column | str, key: str, number: Column) -> Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratus.functions.json import encode_utf8, is_json_object, probe_object, with_top_level_key
+from stratus.functions.json import encode_utf8, is_json_object, one_object, with_top_level_key
 from stratus.functions.masking import mask_api_key
 from stratus.functions.time import to_instant
 
@@ -68,11 +69,12 @@ def is_usable(body: str = "body") -> Column:
     return is_json_object(F.col(body))
 
 
+_ELEMENTS = T.StructType([T.StructField("weather", T.ArrayType(T.StringType()))])
+
+
 def has_conditions(body: Column) -> Column:
     """True when the body is a JSON object whose weather is an array with elements."""
-    weather = probe_object(body, ["weather"])["weather"]
-    elements = F.when(weather.startswith("["), F.from_json(weather, "array<string>"))
-    return is_json_object(body) & F.coalesce(F.size(elements) > 0, F.lit(False))
+    return F.coalesce(F.size(one_object(body, _ELEMENTS)[0]["weather"]) > 0, F.lit(False))
 
 
 def fetch_failures(responses: DataFrame) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.derive import comfort_index, daylight_hours
-from stratus.functions.json import (
-    CORRUPT_COLUMN, decode_utf8, is_json_object, probe_object, top_level_fields,
-)
+from stratus.functions.json import decode_utf8, one_object, top_level_fields
 from stratus.functions.schema import (
     CONDITION_PATHS, CONDITIONS_ONLY_SCHEMA, EPOCH_COLUMNS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS,
     READING_COLUMNS, READING_PATHS, RECORD_KEY,
@@ -27,7 +25,7 @@ NOT_JSON = "not_json"
 ERROR_BODY = "error_body"
 NO_CONDITIONS = "no_conditions"
 STORED = "stored"
-RECORD_STATUSES = (NOT_JSON, ERROR_BODY, NO_CONDITIONS, STORED)
+RECORD_STATUSES = (NOT_JSON, STORED, ERROR_BODY, NO_CONDITIONS)
 # API status code of a successful answer, as a number or as text.
 OK_CODE = "200"
 
@@ -65,9 +63,6 @@ def reading_columns(message: Column) -> list[Column]:
     return cols
 
 
-_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-
-
 def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFrame:
     """``keep`` columns and the top-level message fields of every record that is a JSON object.
 
@@ -80,14 +75,7 @@ def parsed_fields(records: DataFrame, keep=(), value: str = "value") -> DataFram
     the optimizer cannot copy the parse into them: each value is parsed once,
     whatever is filtered later.
     """
-    text = records.select(*keep, decode_utf8(value).alias("_text"))
-    parsed = text.select(*keep, "_text", F.from_json("_text", _PARSE_SCHEMA, {
-        "columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("_message"))
-    message = F.col("_message")
-    usable = F.when(message.isNull(), F.lit(False)) \
-        .otherwise(is_json_object(F.col("_text")))
-    fields = parsed.select(*keep, F.inline(F.when(usable, F.array(message))))
-    return fields.drop(CORRUPT_COLUMN)
+    return records.select(*keep, F.inline(one_object(decode_utf8(value), MESSAGE_SCHEMA)))
 
 
 def readings(records: DataFrame, keep=(), value: str = "value", fields=()) -> DataFrame:
@@ -172,40 +160,29 @@ def daylight_rows(records: DataFrame, key=RECORD_KEY) -> DataFrame:
                        daylight_hours().alias("daylight_hours"))
 
 
-def record_status(text: Column | str) -> tuple[Column, Column]:
-    """Status and observation row count of a record's value text.
-
-    Tried in order: not a JSON object; an error body, whose ``cod`` is present
-    but neither the number 200 nor the text "200"; no weather conditions;
-    otherwise stored, with one row per weather element. One light parse
-    reads ``cod`` and ``weather`` as text; only the weather text is parsed
-    further. A ``cod`` given as JSON null is told from a missing one by a
-    full key parse, done only for texts that mention ``"cod"``.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    probe = probe_object(text, ("cod", "weather"))
-    cod = probe.getField("cod")
-    cod_present = cod.isNotNull() | (F.coalesce(text.contains('"cod"'), F.lit(False))
-                                     & F.coalesce(F.map_contains_key(top_level_fields(text), "cod"), F.lit(False)))
-    weather_text = probe.getField("weather")  # an object would be read as an array of one
-    weather = F.when(weather_text.startswith("["), F.from_json(weather_text, CONDITIONS_ONLY_SCHEMA["weather"].dataType))
-    n = condition_count(weather)
-    is_error = cod_present & ~F.coalesce(cod == F.lit(OK_CODE), F.lit(False))
-    status = (F.when(~is_json_object(text), F.lit(NOT_JSON))
-              .when(is_error, F.lit(ERROR_BODY))
-              .when(n == 0, F.lit(NO_CONDITIONS))
-              .otherwise(F.lit(STORED)))
-    rows = F.when(status == F.lit(STORED), n).otherwise(F.lit(0))
-    return status, rows
+_STATUS_FIELDS = T.StructType([T.StructField("cod", T.StringType()), *CONDITIONS_ONLY_SCHEMA.fields])
 
 
 def classify_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
-    """Status, observation row count and text of every distinct record."""
-    unique = distinct_records(records, key)
-    text = unique.select("topic", "partition", "offset", decode_utf8("value").alias("value_text"))
-    status, rows = record_status(F.col("value_text"))
-    return text.select("topic", "partition", "offset", status.alias("status"),
-                       rows.cast("int").alias("rows"), "value_text")
+    """Status, observation row count and text of every distinct record.
+
+    Tried in order: not a JSON object; stored, with one row per weather element,
+    whatever the message's ``cod`` says; an error body, whose ``cod`` is present
+    but neither the number 200 nor the text "200"; else a message without
+    conditions. A ``cod`` given as JSON null is told from a missing one by a full
+    key parse, done only for texts without conditions that mention ``"cod"``.
+    """
+    text = distinct_records(records, key).select("topic", "partition", "offset", decode_utf8("value").alias("value_text"))
+    parsed = text.withColumn("_message", one_object("value_text", _STATUS_FIELDS)[0])
+    cod = F.col("_message.cod")
+    names_cod = F.when(F.col("value_text").contains('"cod"'), F.map_contains_key(top_level_fields("value_text"), "cod"))
+    n = condition_count("_message.weather")
+    status = (F.when(F.col("_message").isNull(), F.lit(NOT_JSON))
+              .when(n > 0, F.lit(STORED))
+              .when(cod != OK_CODE, F.lit(ERROR_BODY))
+              .when(cod.isNull() & F.coalesce(names_cod, F.lit(False)), F.lit(ERROR_BODY))
+              .otherwise(F.lit(NO_CONDITIONS)))
+    return parsed.select("topic", "partition", "offset", status.alias("status"), n.cast("int").alias("rows"), "value_text")
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
@@ -229,7 +206,6 @@ def fetch_times(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     stamped = T.StructType([T.StructField("name", T.StringType()), T.StructField("dt", T.LongType()),
                             T.StructField("timestamp", T.LongType())])
     text = distinct_records(records, key).select(decode_utf8("value").alias("_text"))
-    parsed = text.where(is_json_object("_text")).select(F.from_json("_text", stamped).alias("_m"))
-    return parsed.select(F.col("_m.name").alias("city"),
-                         epoch_to_timestamp(F.col("_m.dt")).alias("timestamp"),
-                         epoch_to_timestamp(F.col("_m.timestamp")).alias("fetched_at"))
+    parsed = text.select(F.inline(one_object("_text", stamped)))
+    return parsed.select(F.col("name").alias("city"), epoch_to_timestamp(F.col("dt")).alias("timestamp"),
+                         epoch_to_timestamp(F.col("timestamp")).alias("fetched_at"))

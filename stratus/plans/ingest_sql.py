@@ -134,15 +134,14 @@ status AS (
               AND len(list_filter(CAST(json_extract(txt, '$.weather') AS JSON[]),
                                   lambda x: x IS NOT NULL AND json_type(x) <> 'OBJECT')) = 0
          THEN json_array_length(txt, '$.weather') ELSE 0 END AS n,
-    CASE WHEN NOT is_object THEN 'not_json'
-         WHEN json_type(txt, '$.cod') IS NOT NULL
-              AND NOT coalesce(json_extract_string(txt, '$.cod') = '200', false) THEN 'error_body'
-         ELSE NULL END AS early
+    is_object, CASE WHEN is_object THEN coalesce(json_extract_string(txt, '$.cod') = '200', json_type(txt, '$.cod') IS NULL)
+      END AS is_ok
   FROM obj),
 classified AS (
   SELECT "partition", "offset", txt AS value_text,
-    coalesce(early, CASE WHEN n = 0 THEN 'no_conditions' ELSE 'stored' END) AS status,
-    CAST(CASE WHEN early IS NULL AND n > 0 THEN n ELSE 0 END AS INTEGER) AS rows
+    CASE WHEN NOT is_object THEN 'not_json' WHEN n > 0 THEN 'stored'
+         WHEN NOT is_ok THEN 'error_body' ELSE 'no_conditions' END AS status,
+    CAST(n AS INTEGER) AS rows
   FROM status)"""
 
 CLASSIFY_MESSAGES = f"""WITH {CLASSIFIED}

@@ -130,12 +130,15 @@ def test_copies_count_once_and_equal_bodies_at_new_offsets_twice(spark):
 def test_classification(spark):
     texts = [json.dumps(BASE), '{"cod": "404", "message": "city not found"}', '{"cod": 429}', "junk", "",
              "[]", variant(weather=[]), variant(weather=None), variant(weather=[None]),
-             variant(cod="200"), variant(weather="Clear"), '{"cod": null, "weather": []}']
+             variant(cod="200"), variant(weather="Clear"), '{"cod": null, "weather": []}',
+             variant(cod="404"), variant(weather=[], cod=200), '{"weather": []}']
     got = {r.offset: (r.status, r.rows) for r in ingest.classify_records(records(spark, texts)).collect()}
     assert got == {0: ("stored", 1), 1: ("error_body", 0), 2: ("error_body", 0), 3: ("not_json", 0),
                    4: ("not_json", 0), 5: ("not_json", 0), 6: ("no_conditions", 0),
                    7: ("no_conditions", 0), 8: ("stored", 1), 9: ("stored", 1),
-                   10: ("no_conditions", 0), 11: ("error_body", 0)}
+                   10: ("no_conditions", 0), 11: ("error_body", 0), 12: ("stored", 1), 13: ("no_conditions", 0),
+                   14: ("no_conditions", 0)}
+    assert sum(rows for _, rows in got.values()) == ingest.ingest_observations(records(spark, texts)).count()
 
 
 def test_flatten_keeps_objects_without_conditions(spark):
@@ -146,7 +149,7 @@ def test_flatten_keeps_objects_without_conditions(spark):
 
 def test_ingest_keeps_one_parse_and_no_shuffle_before_the_dedupe(spark):
     plan = ingest.observations(records(spark, [json.dumps(BASE)]))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(coord") == 1
+    assert plan.count("from_json(") == 1
     physical = ingest.observations(records(spark, [json.dumps(BASE)]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in physical
 
@@ -156,7 +159,7 @@ def test_later_filters_do_not_copy_the_parse(spark):
     rows = ingest.ingest_observations(records(spark, [json.dumps(BASE)]))
     sliced = report.slice_rows(rows, "2024-01-16T12:00:00+00:00")
     plan = sliced._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(coord") == 1
+    assert plan.count("from_json(") == 1
     assert [r.city for r in sliced.collect()] == ["Sydney"]
 
 
