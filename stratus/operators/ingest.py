@@ -140,6 +140,11 @@ def explode_conditions(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     return explode_readings(narrow, keep=["partition", "offset"])
 
 
+def traced_observations(records: DataFrame, key=RECORD_KEY) -> DataFrame:
+    """Observation rows of every distinct record, with the partition, offset and position each came from."""
+    return with_derived(explode_conditions(records, key)).select("partition", "offset", "position", *OBSERVATION_COLUMNS)
+
+
 def first_observations(records: DataFrame, n: int, key=RECORD_KEY) -> DataFrame:
     """The first ``n`` observation rows by partition, offset and position."""
     rows = explode_conditions(records, key).orderBy("partition", "offset", "position").limit(n)

@@ -10,8 +10,11 @@ from stratus.functions.time import to_date, utc_date
 from stratus.operators import ingest, report, summaries
 from stratus.plans.report_jobs import DEFAULT_AS_OF
 from stratus.session import job_folder
-from stratus.sources.parquet import append_observations, read_batch, replace_partitions
-from stratus.sources.tables import WEATHER_MESSAGES, as_observations, read_observations_or_empty, read_table
+from stratus.sources.observation_table import append_observations, read_batch, read_observations_or_empty
+from stratus.sources.parquet import read_stored, replace_partitions
+from stratus.sources.tables import WEATHER_MESSAGES, as_observations, read_table
+
+LANDED_DDL = "topic string, partition int, offset bigint, timestamp timestamp, value binary, landed_date date"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +148,7 @@ def land_raw_messages(spark: SparkSession, folder: str, landing: str | None = No
     """Lands the topic's records as date-partitioned files and returns them read back."""
     landing = landing or job_folder(spark, "landed_messages")
     land_records(_records(spark, folder), landing)
-    return spark.read.parquet(landing).select("topic", "partition", "offset", "timestamp", "value", "landed_date")
+    return read_stored(spark, landing, LANDED_DDL)
 
 
 def replay_landed(spark: SparkSession, landing: str, first=None, last=None) -> DataFrame:
@@ -154,7 +157,7 @@ def replay_landed(spark: SparkSession, landing: str, first=None, last=None) -> D
     Landed records are unique, so no deduplication is needed, and a date
     range prunes the partitions that are read.
     """
-    landed = spark.read.parquet(landing)
+    landed = read_stored(spark, landing, LANDED_DDL)
     if first is not None:
         landed = landed.where(F.col("landed_date") >= F.lit(to_date(first)))
     if last is not None:

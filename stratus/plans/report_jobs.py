@@ -9,8 +9,9 @@ from stratus.functions.schema import OBSERVATION_COLUMNS
 from stratus.functions.time import DATE_COLUMN, report_date, utc_date
 from stratus.operators import quality, report, summaries
 from stratus.session import job_folder
-from stratus.sources.parquet import replace_partitions
-from stratus.sources.tables import WEATHER_DATA, as_observations, read_observations, read_table
+from stratus.sources.observation_table import read_observations, read_table_rows
+from stratus.sources.parquet import read_stored, replace_partitions
+from stratus.sources.tables import WEATHER_DATA, as_observations, read_table, table_path
 
 # Run time of a report when none is given; a scheduled run passes its own.
 DEFAULT_AS_OF = "2026-03-16T12:00:00+00:00"
@@ -23,7 +24,8 @@ REPORT_VIEWS = ("condition_share", "temperature_series", "humidity_temperature_p
 
 
 def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, WEATHER_DATA)
+    rows = read_table_rows(spark, table_path(folder, WEATHER_DATA))
+    return read_table(spark, folder, WEATHER_DATA) if rows is None else rows.select(*OBSERVATION_COLUMNS, DATE_COLUMN)
 
 
 def filter_report_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +111,7 @@ def reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored observation row, read in parallel splits of the Parquet files."""
-    return read_observations(spark, f"{folder.rstrip('/')}/{WEATHER_DATA}.parquet")
+    return read_observations(spark, table_path(folder, WEATHER_DATA))
 
 
 def write_observations_by_date(spark: SparkSession, folder: str, output: str | None = None,
@@ -122,7 +124,7 @@ def write_observations_by_date(spark: SparkSession, folder: str, output: str | N
     output = output or job_folder(spark, "observations_by_date")
     rows = _observations(spark, folder).withColumn(DATE_COLUMN, utc_date("timestamp"))
     replace_partitions(rows, output, [DATE_COLUMN], files_per_partition=files_per_date, rebalance=True)
-    return spark.read.parquet(output)
+    return read_stored(spark, output, rows.schema)
 
 
 def build_report_views(slice_rows: DataFrame, seq_rows: DataFrame) -> dict[str, DataFrame]:

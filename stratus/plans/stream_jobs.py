@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.schema import OBSERVATION_COLUMNS
 from stratus.session import job_folder
-from stratus.sources.tables import (
-    API_RESPONSES, LOCATIONS, WEATHER_MESSAGES, read_observations, read_observations_or_empty, read_table, stream_path,
-)
+from stratus.sources.observation_table import read_observations_or_empty
+from stratus.sources.parquet import read_stored
+from stratus.sources.tables import API_RESPONSES, LOCATIONS, WEATHER_MESSAGES, read_table, stream_path
 from stratus.sources.topic import read_published, read_record_files
-from stratus.streaming.collect import start_collect_stream
-from stratus.streaming.ingest import IngestStreamConfig, run_for, start_ingest_stream
+from stratus.streaming.collect import ANSWERS_DDL, start_collect_stream
+from stratus.streaming.ingest import COUNTS_DDL, PREVIEW_DDL, IngestStreamConfig, run_for, start_ingest_stream
 
 
 def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,7 +30,7 @@ def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def ingest_config(base: str, counts: bool = True, preview: bool = True, **options) -> IngestStreamConfig:
     """The ingest's tables and checkpoint under one folder; counts and previews only when asked for."""
     return IngestStreamConfig(table=f"{base}/weather_data", checkpoint=f"{base}/checkpoint",
-                              quarantine=f"{base}/quarantine", record_keys=f"{base}/record_keys",
+                              quarantine=f"{base}/quarantine", seen_offsets=f"{base}/seen_offsets",
                               batch_counts=f"{base}/batch_counts" if counts else None,
                               preview=f"{base}/batch_preview" if preview else None, **options)
 
@@ -49,20 +50,19 @@ def stream_ingest(spark: SparkSession, folder: str, output: str | None = None, c
 def stream_ingest_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the topic into the observation table and returns the table's rows."""
     config = stream_ingest(spark, folder, output)
-    return read_observations(spark, config.table)
+    return read_observations_or_empty(spark, config.table)
 
 
 def stream_batch_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams the topic and returns each micro-batch's id and observation row count."""
     config = stream_ingest(spark, folder, output)
-    return spark.read.parquet(config.batch_counts).select(F.col("batch_id").cast("bigint"), "rows")
+    return read_stored(spark, config.batch_counts, COUNTS_DDL)
 
 
 def batch_preview(spark: SparkSession, folder: str, output: str | None = None, in_order: bool = False) -> DataFrame:
     """Streams the topic and returns up to five stored rows of each micro-batch, with ``in_order`` the first ones."""
     config = stream_ingest(spark, folder, output, counts=False, preview=True, preview_in_order=in_order)
-    preview = spark.read.parquet(config.preview)
-    return preview.select(F.col("batch_id").cast("bigint"), *[c for c in preview.columns if c != "batch_id"])
+    return read_stored(spark, config.preview, PREVIEW_DDL).select("batch_id", *OBSERVATION_COLUMNS)
 
 
 def answer_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +104,6 @@ def stream_collect_weather(spark: SparkSession, folder: str, output: str | None
     """Streams the stored API answers through the collector and returns every answer's row."""
     base = output or job_folder(spark, "stream_collect")
     run_for(start_collect_stream(answer_stream(spark, folder), read_table(spark, folder, LOCATIONS), base, f"{base}/checkpoint"))
-    rows = spark.read.parquet(f"{base}/answers")
+    rows = read_stored(spark, f"{base}/answers", ANSWERS_DDL)
     return rows.select("response_id", "location_id", "city", "country", "fetched_at", "published",
                        "payload", F.col("error"))

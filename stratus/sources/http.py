@@ -24,7 +24,7 @@ from stratus.functions.masking import mask_api_key
 Answer = tuple
 Fetch = Callable[[str], Answer]
 
-ANSWER_DDL = ("round_no int, location_id bigint, requested_at timestamp, status int, body string, "
+ANSWER_DDL = ("response_id bigint, round_no int, location_id bigint, requested_at timestamp, status int, body string, "
               "error string, elapsed_ms int")
 
 
@@ -54,11 +54,10 @@ def http_fetcher(base_url: str, api_key: str, units: str = "metric", timeout_s:
 
 
 def fetch_answers(planned: DataFrame, fetch: Fetch, max_parallel_requests: int | None = None) -> DataFrame:
-    """The API answer of every planned (round_no, location_id, query) row.
+    """The API answer of every planned row (``response_id``, ``round_no``, ``location_id``, ``query``).
 
     ``max_parallel_requests`` bounds the tasks calling the API at once, to
-    respect its rate limit. A response_id is derived from round, location and
-    the time of the request, so ids differ between runs. API keys in error
+    respect its rate limit. API keys in error
     texts and bodies are masked before anything is stored.
     """
     if max_parallel_requests:
@@ -67,16 +66,16 @@ def fetch_answers(planned: DataFrame, fetch: Fetch, max_parallel_requests: int |
     def call(batches):
         for pdf in batches:
             rows = []
-            for round_no, location_id, query in zip(pdf["round_no"], pdf["location_id"], pdf["query"]):
+            for response_id, round_no, location_id, query in pdf.itertuples(index=False):
                 requested_at = pd.Timestamp.now(tz="UTC")
                 status, body, error, elapsed = fetch(query) if query is not None else (
                     None, None, "no request key", 0)
-                rows.append((round_no, location_id, requested_at, status, body, error, elapsed))
-            yield pd.DataFrame(rows, columns=["round_no", "location_id", "requested_at", "status", "body",
+                rows.append((response_id, round_no, location_id, requested_at, status, body, error, elapsed))
+            yield pd.DataFrame(rows, columns=["response_id", "round_no", "location_id", "requested_at", "status", "body",
                                               "error", "elapsed_ms"]).astype(
                 {"status": "Int32", "elapsed_ms": "Int32"})
 
-    answers = planned.select("round_no", "location_id", "query").mapInPandas(call, ANSWER_DDL)
-    return answers.select(F.xxhash64("round_no", "location_id", "requested_at").alias("response_id"), "location_id",
+    answers = planned.select("response_id", "round_no", "location_id", "query").mapInPandas(call, ANSWER_DDL)
+    return answers.select("response_id", "location_id",
                           "round_no", "requested_at", "status", mask_api_key("body").alias("body"),
                           mask_api_key("error").alias("error"), "elapsed_ms")

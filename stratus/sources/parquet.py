@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from stratus.functions.schema import OBSERVATION_SCHEMA
-from stratus.functions.time import DATE_COLUMN, utc_date
-from stratus.sources.tables import as_observations
-
-# Partition column of an observation table: one value per appended batch.
-BATCH_COLUMN = "batch"
-
 
 def replace_partitions(df: DataFrame, path: str, partition_cols, max_records_per_file: int | None = None,
                        files_per_partition: int | None = None, rebalance: bool = False) -> None:
@@ -58,37 +49,10 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType | str) -
         return None
 
 
-def write_observation_batch(rows: DataFrame, table: str, batch: str, rebalance: bool = False) -> None:
-    """Writes observation rows as batch ``batch`` of the Parquet table at ``table``.
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows at ``path``, read with the declared schema; none if nothing was ever written there.
 
-    The table is partitioned by the readings' UTC date, so that reports skip
-    other dates, and by batch. Writing a batch id again replaces its earlier
-    attempt, so a retried or replayed batch is stored once, and a failed
-    attempt leaves no visible rows. The table is created when missing.
-    ``rebalance`` is for batches that span many dates.
+    A partitioned write without rows leaves no file to take a schema from, and a job may have had nothing to write.
     """
-    dated = as_observations(rows).withColumns({DATE_COLUMN: utc_date("timestamp"), BATCH_COLUMN: F.lit(batch)})
-    replace_partitions(dated, table, [DATE_COLUMN, BATCH_COLUMN], rebalance=rebalance)
-
-
-def new_batch_id(prefix: str = "run") -> str:
-    """A batch id no other run uses."""
-    return f"{prefix}-{uuid.uuid4().hex}"
-
-
-def append_observations(rows: DataFrame, table: str) -> str:
-    """Appends observation rows to the table at ``table`` as a new batch; returns its id.
-
-    All 22 columns keep their declared names and types; nothing is
-    deduplicated, updated or deleted.
-    """
-    batch = new_batch_id()
-    write_observation_batch(rows, table, batch, rebalance=True)
-    return batch
-
-
-def read_batch(spark, table: str, batch: str) -> DataFrame:
-    """The observation rows of one batch of a table."""
-    schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
-    stored = spark.read.schema(schema).parquet(table)
-    return stored.where(F.col(BATCH_COLUMN) == F.lit(batch)).select(*OBSERVATION_SCHEMA.names)
+    found = read_partition(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found

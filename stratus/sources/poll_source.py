@@ -1,11 +1,10 @@
 """Polling rounds as a streaming source.
 
-The offset is the number of rounds due: round r is due at start + r * pause,
-up to the run length. With a trigger every ``pause`` seconds each
-micro-batch holds one round. Offsets come from the clock, not from the
-reader's memory, so a query restarted from its checkpoint carries on with
-the next round and never repeats or skips one. ``speedup`` compresses the
-schedule for trial runs.
+Round r is due at start + r * pause, up to the run length. Every micro-batch
+holds one round: after a delay, the overdue rounds follow in batches of their
+own. The offset is the number of the next round, so a query restarted from its
+checkpoint carries on there and never repeats or skips one. ``speedup``
+compresses the schedule for trial runs.
 """
 
 from __future__ import annotations
@@ -14,19 +13,14 @@ import math
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from stratus.functions.time import to_instant
 
 SOURCE_NAME = "stratus_poll_rounds"
 
 
-class RoundRange(InputPartition):
-    def __init__(self, first: int, end: int):
-        self.first, self.end = first, end
-
-
-class PollRoundsReader(DataSourceStreamReader):
+class PollRoundsReader(SimpleDataSourceStreamReader):
     def __init__(self, options: dict):
         self.start_s = to_instant(options["start"]).timestamp()
         self.pause_s = float(options.get("pause_s", 300))
@@ -43,15 +37,14 @@ class PollRoundsReader(DataSourceStreamReader):
     def initialOffset(self) -> dict:
         return {"round": 0}
 
-    def latestOffset(self) -> dict:
-        return {"round": self._due()}
-
-    def partitions(self, start: dict, end: dict):
-        return [RoundRange(start["round"], end["round"])]
+    def read(self, start: dict):
+        """The next round if it is due, and the offset after it."""
+        end = {"round": start["round"] + (start["round"] < self._due())}
+        return self.readBetweenOffsets(start, end), end
 
-    def read(self, partition: RoundRange):
-        for r in range(partition.first, partition.end):
-            yield r, datetime.fromtimestamp(self.start_s + r * self.pause_s, tz=timezone.utc)
+    def readBetweenOffsets(self, start: dict, end: dict):
+        return iter([(r, datetime.fromtimestamp(self.start_s + r * self.pause_s, tz=timezone.utc))
+                     for r in range(start["round"], end["round"])])
 
 
 class PollRoundsSource(DataSource):
@@ -64,7 +57,7 @@ class PollRoundsSource(DataSource):
     def schema(self) -> str:
         return "round_no int, scheduled_at timestamp"
 
-    def streamReader(self, schema):
+    def simpleStreamReader(self, schema):
         return PollRoundsReader(self.options)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.schema import RECORD_SCHEMA
@@ -21,15 +21,18 @@ TopicSink = Callable[[DataFrame, int], None]
 PUBLISHED_DDL = ("response_id bigint, topic string, key binary, value binary, location_id bigint, timestamp timestamp, "
                  "batch_id bigint")
 
+# Header that names the API response a record carries.
+RESPONSE_HEADER = "response-id"
 EARLIEST, LATEST = "earliest", "latest"
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = EARLIEST,
-               stream: bool = False, max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Records of a Kafka topic from ``starting``; needs the Spark Kafka connector."""
+               stream: bool = False, max_offsets_per_trigger: int | None = None, headers: bool = False) -> DataFrame:
+    """Records of a Kafka topic from ``starting``, with their ``headers`` if asked; needs the Spark Kafka connector."""
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting))
+              .option("subscribe", topic).option("startingOffsets", starting)
+              .option("includeHeaders", str(headers).lower()))
     if stream and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
@@ -53,14 +56,36 @@ def read_record_files(spark: SparkSession, path: str, starting: str = EARLIEST,
     return reader.parquet(path)
 
 
+def response_headers(response_id: Column) -> Column:
+    """The headers of a record that carries this API response."""
+    return F.array(F.struct(F.lit(RESPONSE_HEADER).alias("key"), response_id.cast("string").cast("binary").alias("value")))
+
+
+def by_response(records: DataFrame) -> DataFrame:
+    """Records with ``headers`` as topic records that are known by the response they carry.
+
+    A response published twice is then one record delivered twice, however far
+    apart the copies lie, and the ingest stores it once. Its id stands as offset in a
+    partition of its own. Records without the header keep their place in the topic.
+    """
+    header = F.filter("headers", lambda h: h["key"] == RESPONSE_HEADER)
+    response = F.get(header, F.lit(0))["value"].cast("string").cast("bigint")
+    return records.withColumns({"partition": F.when(response.isNull(), F.col("partition")).otherwise(-1),
+                                "offset": F.coalesce(response, "offset")}).drop("headers")
+
+
 def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Publishes ``key`` and ``value`` of each record to a Kafka topic."""
-    (records.select("key", "value").write.format("kafka")
+    """Publishes ``key`` and ``value`` of each record to a Kafka topic, with a header for its ``response_id`` if it has one."""
+    headers = [response_headers(F.col("response_id")).alias("headers")] if "response_id" in records.columns else []
+    (records.select("key", "value", *headers).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
 def kafka_sink(servers: str, topic: str) -> TopicSink:
-    """A sink that publishes to a Kafka topic. A batch that runs again after a failure is published again."""
+    """A sink that publishes to a Kafka topic.
+
+    A batch that runs again after a failure is published again; ``by_response`` lets the reader tell the copies.
+    """
     return lambda records, batch_id: write_kafka(records, servers, topic)
 
 
@@ -74,15 +99,18 @@ def file_sink(path: str) -> TopicSink:
     return publish
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
+def read_published(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the records that ``file_sink`` stores at ``path``, in the shape of topic records.
 
-    The response id stands as offset, in a partition of its own. The reader may start before the sink.
+    They are known by the response they carry. The reader may start before the sink.
     """
     create_table(spark, path, PUBLISHED_DDL, ["batch_id"])
-    records = spark.readStream.schema(PUBLISHED_DDL).parquet(path)
-    return records.select("topic", F.lit(-1).alias("partition"), F.col("response_id").alias("offset"), "timestamp",
-                          F.lit(0).alias("timestamp_type"), "key", "value")
+    reader = spark.readStream.schema(PUBLISHED_DDL)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return by_response(reader.parquet(path).select(
+        "topic", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"), "timestamp", F.lit(0).alias("timestamp_type"),
+        "key", "value", response_headers(F.col("response_id")).alias("headers")))
 
 
 def write_record_files(records: DataFrame, path: str) -> None:

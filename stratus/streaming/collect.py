@@ -17,6 +17,10 @@ from stratus.operators import collect
 from stratus.sources.parquet import read_partition, replace_partitions
 from stratus.sources.topic import TopicSink, file_sink
 
+# Every answer's row as ``answers`` and ``fetch_failures`` hold it.
+ANSWERS_DDL = ("response_id bigint, location_id bigint, city string, country string, fetched_at timestamp, published boolean, "
+               "payload string, error string, batch_id bigint")
+
 
 def collect_batch_handler(locations: DataFrame, output: str, topic: str = collect.MESSAGE_TOPIC,
                           sink: TopicSink | None = None):

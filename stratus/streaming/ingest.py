@@ -1,39 +1,40 @@
 """Streaming ingest of the message topic into the observation table.
 
 Each micro-batch is parsed and exploded by the same transforms as the batch
-ingest and written as its own partition of the table, named by the batch
-id. Spark's checkpoint records the source offsets and the committed
-batches; a batch that was cut off by a stop or a failure runs again under
-the same id after a restart and replaces its partial output, so every
-record's rows are stored once.
+ingest and added to the table as a batch of its own, named by the batch id.
+Spark's checkpoint records the source offsets and the committed batches; a
+batch that was cut off by a stop or a failure runs again under the same id
+after a restart. Its rows become visible only when all are stored, so every
+record's rows are stored once, and a failed batch leaves none behind.
 
 Copies of a record delivered twice share its key. Within a micro-batch they
-are merged; across batches, each batch saves its records' keys by broker
-date, and a record whose key an earlier batch saved is left out. Copies have
-the same broker time, so only keys of the batch's own dates are read. A Kafka
-source reads each offset once per query and needs neither.
+are merged; across batches, records whose offsets an earlier batch has seen
+are left out. A Kafka source reads each offset once per query and needs neither.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from stratus.functions.schema import OBSERVATION_SCHEMA, RECORD_KEY
-from stratus.functions.time import utc_date
-from stratus.operators.ingest import first_observations, ingest_observations, observations
-from stratus.sources.parquet import read_batch, replace_partitions, write_observation_batch
+from stratus.functions.schema import OBSERVATION_DDL, RECORD_KEY
+from stratus.operators.ingest import first_observations, ingest_observations, observations, traced_observations
+from stratus.sources.observation_table import finish_batch, is_finished, read_batch, store_rows
+from stratus.sources.parquet import read_partition
 from stratus.sources.tables import as_observations
+from stratus.streaming.offsets import unseen_records
 
 RAISE, QUARANTINE = "raise", "quarantine"
 # Run length of a continuous ingest when none is given, in seconds.
 RUN_LENGTH_S = 12 * 3600
+# Quarantined rows, counts and previews, as read back from the folders of all batches.
+HELD_DDL = f"{OBSERVATION_DDL}, error string, batch_id bigint"
+COUNTS_DDL = "batch_id bigint, rows bigint"
+PREVIEW_DDL = f"batch_id bigint, {OBSERVATION_DDL}"
 
 
 @dataclass
@@ -44,15 +45,16 @@ class IngestStreamConfig:
     checkpoint: the query's checkpoint folder; reuse it to resume.
     error_policy: ``raise`` stops the query at the first failed write;
         ``quarantine`` saves the failed batch whole and goes on.
-    quarantine: table of failed batches, with batch_id and error text.
+    quarantine: table of failed batches, one folder each, with batch_id and error text.
     batch_counts: table of (batch_id, rows), one row per micro-batch.
     preview: table of up to ``preview_rows`` stored rows per batch.
     preview_in_order: preview the first rows by partition, offset and
         position, the same in every run, at the cost of a second parse.
     dedupe_key: columns that identify a record; copies within a batch are
         dropped. None for sources whose every row is its own record.
-    record_keys: table of the keys of every batch; with it, copies in later
-        batches are dropped too.
+    seen_offsets: where the offsets seen so far are kept; with it, copies in
+        later batches are dropped too.
+    trace: store each row's topic partition, offset and position with it.
     batch_prefix: prefix of the batch ids in the table, one per query.
     """
 
@@ -65,7 +67,8 @@ class IngestStreamConfig:
     preview_rows: int = 5
     preview_in_order: bool = False
     dedupe_key: tuple | None = RECORD_KEY
-    record_keys: str | None = None
+    seen_offsets: str | None = None
+    trace: bool = False
     batch_prefix: str = "stream"
 
 
@@ -74,85 +77,55 @@ def batch_name(prefix: str, batch_id: int) -> str:
     return f"{prefix}-{batch_id:012d}"
 
 
-def write_batch_rows(rows: DataFrame, table: str, batch: str) -> None:
-    """Default table writer: the batch's own partition, replaced on retry."""
-    write_observation_batch(rows, table, batch)
-
-
-def without_earlier_copies(records: DataFrame, table: str, batch_id: int, key=RECORD_KEY) -> DataFrame:
-    """Records whose key no earlier batch saved in ``table``, where this batch's keys are saved too.
-
-    A batch that runs again replaces its own keys and is not held against itself.
-    """
-    date = F.coalesce(utc_date("timestamp"), F.to_date(F.lit("1970-01-01"))).alias("record_date")
-    keys = records.select(*key, date).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    replace_partitions(keys, table, ["record_date", "batch_id"], rebalance=True)
-    saved = records.sparkSession.read.schema(keys.schema).parquet(table)
-    # The dates of one batch are few.
-    dates = [r.record_date for r in saved.where(F.col("batch_id") == batch_id).select("record_date").distinct().collect()]
-    earlier = saved.where(F.col("record_date").isin(dates) & (F.col("batch_id") < batch_id))
-    return records.join(earlier.select(*key), list(key), "left_anti")
-
-
-def stored_rows(spark: SparkSession, table: str, batch: str) -> DataFrame:
-    """The rows that ``table`` holds of ``batch``; none if there is no such table yet."""
-    try:
-        return read_batch(spark, table, batch)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], OBSERVATION_SCHEMA)
-
-
-def batch_handler(config: IngestStreamConfig,
-                  writer: Callable[[DataFrame, str, str], None] = write_batch_rows):
+def batch_handler(config: IngestStreamConfig, writer: Callable[[DataFrame, str, str], int | None] = store_rows):
     """The foreachBatch function of the ingest: write, count, preview, quarantine.
 
-    Rows are counted while ``writer`` writes them. It must not shuffle them: adaptive
-    execution drops the count of a shuffle that turns out empty.
+    ``writer`` stores the data files of a batch. Whatever it stored before a
+    failure stays invisible, and a quarantined batch has its rows in the quarantine alone.
+    A writer to another kind of table returns the number of rows it has made visible there.
     """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         batch = batch_name(config.batch_prefix, batch_id)
-        if config.dedupe_key and config.record_keys:
-            batch_df = without_earlier_copies(batch_df, config.record_keys, batch_id, config.dedupe_key)
-        if config.dedupe_key:
-            rows = ingest_observations(batch_df, config.dedupe_key)
+        if config.dedupe_key and config.seen_offsets:
+            batch_df = unseen_records(batch_df, config.seen_offsets, batch_id)
+        if config.trace:
+            rows = traced_observations(batch_df)
         else:
-            rows = observations(batch_df)
-        seen = Observation(f"ingest_rows_{uuid.uuid4().hex}")
-        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-        failed_batch = None
-        try:
-            writer(counted, config.table, batch)
-            produced = seen.get["rows"]
-        except Exception as err:
-            failed_batch = batch_id
-            if config.error_policy != QUARANTINE or not config.quarantine:
-                raise
-            failed = Observation(f"quarantined_rows_{uuid.uuid4().hex}")
-            # A write can fail after it stored rows; those stay in the table alone.
-            stored = stored_rows(spark, config.table, batch)
-            tagged = as_observations(rows).exceptAll(stored).withColumns({
-                "batch_id": F.lit(batch_id).cast("bigint"), "error": F.lit(str(err))})
-            replace_partitions(tagged.observe(failed, F.count(F.lit(1)).alias("rows")), config.quarantine, ["batch_id"])
-            produced = failed.get["rows"] + stored.count()
+            rows = ingest_observations(batch_df, config.dedupe_key) if config.dedupe_key else observations(batch_df)
+        held_path = f"{config.quarantine}/batch_id={batch_id}" if config.quarantine and config.error_policy == QUARANTINE else None
+        held = read_partition(spark, held_path, HELD_DDL) if held_path else None
+        # A batch that was going to the quarantine before a restart goes there again.
+        error = None if held is None else (held.select("error").first() or ["stopped before its rows were quarantined"])[0]
+        if is_finished(spark, config.table, batch):
+            error, produced = None, read_batch(spark, config.table, batch).count()
+        elif error is None:
+            try:
+                produced = writer(rows, config.table, batch)
+                if produced is None:
+                    produced = finish_batch(spark, config.table, batch)
+            except Exception as err:
+                if not held_path:
+                    raise
+                error = str(err)
+        if error is not None:
+            as_observations(rows).withColumn("error", F.lit(error)).write.mode("overwrite").parquet(held_path)
+            produced = read_partition(spark, held_path, HELD_DDL).count()
         if config.batch_counts:
-            counts = spark.createDataFrame([(batch_id, produced)], "batch_id bigint, rows bigint")
-            replace_partitions(counts.withColumn("batch", F.col("batch_id")), config.batch_counts, ["batch"])
-        if config.preview and config.preview_rows > 0 and produced and failed_batch is None:
+            counts = spark.createDataFrame([(produced,)], "rows bigint")
+            counts.write.mode("overwrite").parquet(f"{config.batch_counts}/batch_id={batch_id}")
+        if config.preview and config.preview_rows > 0 and produced and error is None:
             sample = (first_observations(batch_df, config.preview_rows) if config.preview_in_order
                       else read_batch(spark, config.table, batch).limit(config.preview_rows))
-            replace_partitions(sample.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                               config.preview, ["batch_id"])
+            sample.write.mode("overwrite").parquet(f"{config.preview}/batch_id={batch_id}")
 
     return handle
 
 
 def start_ingest_stream(records: DataFrame, config: IngestStreamConfig, available_now: bool = True,
                         processing_time: str | None = None,
-                        writer: Callable[[DataFrame, str, str], None] = write_batch_rows,
+                        writer: Callable[[DataFrame, str, str], int | None] = store_rows,
                         query_name: str | None = None) -> StreamingQuery:
     """Starts the ingest over a stream of topic records.
 

@@ -1,7 +1,7 @@
 """The live collector: poll every active location once per round and publish the answers.
 
-Rounds come from the polling-round source, one per trigger. A micro-batch
-plans its rounds against the active locations, fetches the answers on the
+Rounds come from the polling-round source, one per micro-batch. A micro-batch
+plans its round against the active locations, fetches the answers on the
 executors and lands them under its batch id before anything is published.
 A polled answer cannot be fetched again, so a batch that runs again after
 a restart reuses its landed answers instead of calling the API a second
@@ -16,22 +16,21 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from stratus.operators.collect import POLL_PAUSE_S, RUN_LENGTH_S, location_query
 from stratus.sources.http import Fetch, fetch_answers
-from stratus.sources.parquet import replace_partitions
+from stratus.sources.parquet import read_partition, replace_partitions
 from stratus.sources.poll_source import round_stream, total_rounds
 from stratus.sources.topic import TopicSink
 from stratus.streaming.collect import collect_batch_handler
 
+LANDED_DDL = ("response_id bigint, location_id bigint, round_no int, requested_at timestamp, status int, body string, "
+              "error string, elapsed_ms int")
+
 
 def landed_answers(spark, output: str, batch_id: int) -> DataFrame | None:
     """The answers batch ``batch_id`` landed earlier, or None."""
-    try:
-        return spark.read.parquet(f"{output}/answers_landed/batch_id={batch_id}")
-    except AnalysisException:
-        return None
+    return read_partition(spark, f"{output}/answers_landed/batch_id={batch_id}", LANDED_DDL)
 
 
 def poll_batch_handler(locations: DataFrame, fetch: Fetch, output: str,
@@ -43,13 +42,16 @@ def poll_batch_handler(locations: DataFrame, fetch: Fetch, output: str,
         spark = rounds.sparkSession
         answers = landed_answers(spark, output, batch_id)
         if answers is None:
-            # At most the run's round count: a few numbers per trigger.
-            due = [r.round_no for r in rounds.select("round_no").collect()]
+            # One number per micro-batch.
+            due = rounds.select("round_no", F.unix_seconds("scheduled_at").alias("at")).collect()
             if not due:
                 return
             planned = locations.where(F.col("active")).select(
                 "location_id", location_query().alias("query"),
-                F.explode(F.array(*[F.lit(r) for r in due])).alias("round_no"))
+                F.explode(F.array(*[F.struct(F.lit(r["round_no"]).alias("round_no"), F.lit(r["at"]).cast("bigint").alias("at")) for r in due])).alias("due"))
+            # Unique over all runs, and consecutive within a round.
+            planned = planned.select((F.shiftleft("due.at", 32) + F.col("location_id")).alias("response_id"),
+                                     "due.round_no", "location_id", "query")
             fetched = fetch_answers(planned, fetch, max_parallel_requests)
             replace_partitions(fetched.withColumn("batch_id", F.lit(batch_id)),
                                f"{output}/answers_landed", ["batch_id"])
@@ -64,9 +66,9 @@ def start_poll_stream(spark, locations: DataFrame, fetch: Fetch, output: str, ch
                       pause_s: int = POLL_PAUSE_S, run_length_s: int = RUN_LENGTH_S, speedup: float = 1.0,
                       anchor_s: float | None = None, max_parallel_requests: int | None = None,
                       sink: TopicSink | None = None) -> StreamingQuery:
-    """Starts polling: a trigger every pause (divided by ``speedup``), one round per trigger."""
+    """Starts polling, one round per micro-batch. Triggers are shorter than the pause, so that overdue rounds catch up."""
     rounds = round_stream(spark, start, pause_s, run_length_s, speedup, anchor_s)
-    trigger_s = max(pause_s / speedup, 0.1)
+    trigger_s = max(pause_s / speedup / 10, 0.1)
     return (rounds.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(poll_batch_handler(locations, fetch, output, max_parallel_requests, sink))
             .trigger(processingTime=f"{trigger_s} seconds").start())

@@ -45,6 +45,15 @@ def test_poll_rounds_publish_once_and_keep_failures(spark, scratch):
     assert topic.count() == 30 and topic.select("response_id").distinct().count() == 30
 
 
+def test_overdue_rounds_follow_one_by_one(spark, scratch):
+    """The query starts when three rounds are already due."""
+    query = start_poll_stream(spark, seven_places(spark), canned_fetch, f"{scratch}/poll", f"{scratch}/ckpt", "2026-03-15T06:00:00+00:00",
+                              pause_s=300, run_length_s=900, speedup=600, anchor_s=time.time() - 10)
+    assert run_poll(query, 300, 900, timeout_s=120) == 3
+    landed = spark.read.parquet(f"{scratch}/poll/answers_landed").select("batch_id", "round_no").distinct().collect()
+    assert sorted((r.batch_id, r.round_no) for r in landed) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_restart_carries_on_with_the_next_round(spark, scratch):
     out, ckpt, anchor = f"{scratch}/poll", f"{scratch}/ckpt", time.time()
     args = dict(pause_s=300, run_length_s=1800, speedup=600, anchor_s=anchor)

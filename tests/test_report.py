@@ -156,10 +156,10 @@ def test_report_slice_pushes_filters_to_the_scan(spark, tmp_path):
 
 def test_windowed_reads_skip_other_dates(spark, scratch):
     from stratus.operators import quality
-    from stratus.sources.parquet import append_observations
+    from stratus.sources.observation_table import append_observations, read_table_rows
     rows = read_table(spark, data_dir("sf0.001"), "weather_data")
     append_observations(rows, f"{scratch}/table")
-    stored = spark.read.parquet(f"{scratch}/table")
+    stored = read_table_rows(spark, f"{scratch}/table")
     for read in (lambda t: report.slice_rows(t, "2026-03-16T12:00:00+00:00"),
                  lambda t: quality.quality_gate_between(t, dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc),
                                                         dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))):

@@ -6,10 +6,10 @@ import pytest
 
 from stratus.operators import ingest
 from stratus.plans.stream_jobs import ingest_config, run_ingest
-from stratus.sources.parquet import write_observation_batch
-from stratus.sources.tables import read_observations, read_table
+from stratus.sources.observation_table import finish_batch, read_observations, store_rows
+from stratus.sources.tables import read_table
 from stratus.sources.topic import read_record_files
-from stratus.streaming.ingest import QUARANTINE, write_batch_rows
+from stratus.streaming.ingest import QUARANTINE
 from tests.compare import normalised
 from tests.conftest import data_dir
 
@@ -57,9 +57,9 @@ def test_restart_after_a_partial_write_stores_rows_once(spark, scratch):
     def crash_inside_batch_two(rows, table, batch):
         if batch.endswith("2") and failed:
             failed.clear()
-            write_observation_batch(rows.limit(2), table, batch)
+            store_rows(rows.limit(2), table, batch)
             raise RuntimeError("executor lost during the write")
-        write_batch_rows(rows, table, batch)
+        store_rows(rows, table, batch)
 
     with pytest.raises(Exception):
         run_ingest(stream(spark, source), config, writer=crash_inside_batch_two)
@@ -76,7 +76,7 @@ def test_quarantine_keeps_the_stream_going(spark, scratch):
     def fail_batch_one(rows, table, batch):
         if batch.endswith("-000000000001"):
             raise RuntimeError("table unavailable")
-        write_batch_rows(rows, table, batch)
+        store_rows(rows, table, batch)
 
     run_ingest(stream(spark, source), config, writer=fail_batch_one)
     held = spark.read.parquet(config.quarantine)
@@ -97,18 +97,21 @@ def test_copies_in_different_batches_are_stored_once(spark, scratch):
     assert stored(spark, config.table) == expected(spark, "sf0.001")
 
 
-def test_rows_stored_before_a_failure_are_not_quarantined(spark, scratch):
+def test_a_partly_stored_batch_is_quarantined_whole(spark, scratch):
     config = ingest_config(f"{scratch}/ingest", error_policy=QUARANTINE, preview=False)
 
     def fail_after_writing(rows, table, batch):
         if batch.endswith("-000000000002"):
-            rows = rows.limit(3)
-        write_batch_rows(rows, table, batch)
+            rows = rows.limit(3)  # part of the batch, then the failure
+        store_rows(rows, table, batch)
         if batch[-1] in "12":
             raise RuntimeError("connection lost after the write")
 
     run_ingest(stream(spark, split_source(spark, scratch, "sf0.001")), config, writer=fail_after_writing)
-    held = spark.read.parquet(config.quarantine).select(*read_observations(spark, config.table).columns)
+    held = spark.read.parquet(config.quarantine)
+    batches = {r.batch_id: r.rows for r in spark.read.parquet(config.batch_counts).collect()}
+    assert {r.batch_id: r["count"] for r in held.groupBy("batch_id").count().collect()} == {i: batches[i] for i in (1, 2)}
+    held = held.select(*read_observations(spark, config.table).columns)
     assert stored(spark, config.table) + normalised(held.collect()) == expected(spark, "sf0.001")
 
 

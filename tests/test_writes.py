@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratus.functions.checks import is_incomplete, is_out_of_range
 from stratus.operators.quality import QualityGateError
 from stratus.plans import ingest_jobs, report_jobs
-from stratus.sources.parquet import append_observations
+from stratus.sources.observation_table import append_observations
 from stratus.sources.tables import read_table
 from tests.compare import normalised
 from tests.conftest import data_dir
