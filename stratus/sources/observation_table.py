@@ -115,10 +115,15 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.parquet(path) if rows is None else rows).select(*OBSERVATION_COLUMNS)
 
 
+def read_rows_or_empty(spark: SparkSession, table: str) -> DataFrame:
+    """The visible rows as ``read_table_rows`` gives them; a table to which no batch was ever written has none."""
+    rows = read_table_rows(spark, table)
+    return spark.createDataFrame([], STORED_DDL) if rows is None else rows
+
+
 def read_observations_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """An observation table at ``path``; one to which no batch was ever written has no rows."""
-    rows = read_table_rows(spark, path)
-    return (spark.createDataFrame([], OBSERVATION_SCHEMA) if rows is None else rows).select(*OBSERVATION_COLUMNS)
+    """The 22 columns of ``read_rows_or_empty``."""
+    return read_rows_or_empty(spark, path).select(*OBSERVATION_COLUMNS)
 
 
 def read_batch(spark: SparkSession, table: str, batch: str) -> DataFrame:
