@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from stratus.llm import decontamination, license_index, line_templates, quality_rules, queries, secret_scan
+from stratus.llm import decontamination, license_index, line_templates, passages, quality_rules, queries, secret_scan
 from tests.llm.rows import ODD_TEXTS, blank_words, documents, plain_words
 
 
@@ -84,6 +84,33 @@ def test_long_passages_of_two_texts_are_dropped(spark):
         assert rows[1].text.split() == f"{ends[2]} {ends[3]} {short} {own[1]}".split()
 
 
+def test_cuts_match_all_windows(spark):
+    """Every word that lies in 50 digit-free words of an earlier text is cut, and no other."""
+    rng = random.Random(9)
+    words = lambda n: [rng.choice(["w", "Ü", "x1", "b-"]) + chr(97 + rng.randrange(26)) + chr(97 + rng.randrange(26)) for _ in range(n)]
+    pool = [words(400) for _ in range(4)]
+    texts = []
+    for _ in range(24):
+        parts = [words(rng.randrange(1, 90))]
+        for _ in range(3):
+            source, start = rng.choice(pool), rng.randrange(340)
+            parts += [source[start:start + rng.randrange(20, 160)], words(rng.randrange(1, 40))]
+        texts.append(rng.choice(["", " ", "\n"]) + "".join(w + rng.choice([" ", "  ", "\n"]) for part in parts for w in part))
+    windows, spans = {}, {}
+    for doc, text in enumerate(texts):
+        plain = [(i, w) for i, w in enumerate(text.split()) if not re.search("[0-9]", w)]
+        for k in range(len(plain) - 49):
+            span = range(plain[k][0], plain[k + 49][0] + 1)
+            if 50 >= 0.6 * len(span):
+                key = tuple(w for _, w in plain[k:k + 50])
+                windows.setdefault(key, doc)
+                spans.setdefault(doc, []).append((key, span))
+    expected = {doc: {i for key, span in found for i in span if windows[key] < doc} for doc, found in spans.items()}
+    cuts = passages.repeated_passages(documents(spark, texts), 0.6).collect()
+    found = {r.doc_id: {i - (texts[r.doc_id][0] in " \n") for c in r.cuts for i in range(c.start, c.end)} for r in cuts}
+    assert found == {doc: cut for doc, cut in expected.items() if cut} and len(found) > 10
+
+
 def test_lines_with_a_common_opening_stay(spark):
     name = lambda i, k: chr(97 + i) * 3 + chr(97 + k)
     texts = [f"This is a {name(i, 0)} {name(i, 1)}\nThis is a very good {name(i, 2)}\nThis is a line of all" for i in range(20)]
