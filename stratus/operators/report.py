@@ -9,7 +9,6 @@ wind-speed box statistics.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

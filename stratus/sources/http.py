@@ -16,7 +16,6 @@ from typing import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stratus.functions.masking import mask_api_key
 

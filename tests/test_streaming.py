@@ -6,7 +6,7 @@ import pytest
 
 from stratus.operators import ingest
 from stratus.plans.stream_jobs import ingest_config, run_ingest
-from stratus.sources.observation_table import finish_batch, read_observations, store_rows
+from stratus.sources.observation_table import read_observations, store_rows
 from stratus.sources.tables import read_table
 from stratus.sources.topic import read_record_files
 from stratus.streaming.ingest import QUARANTINE
