@@ -6,6 +6,8 @@ digests as metadata, and its visible text as a conversion.
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +18,47 @@ from stratus.llm.html_text import page_blocks
 
 PARSED = "status int, charset string, http_headers array<struct<name:string,value:string>>, text string"
 LINE = "\r\n"
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked body without its chunk sizes. Archives often store it joined already; such a body stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        start, length = size.end(), int(size[1], 16)
+        parts.append(body[start:start + length])
+        at = start + length
+        if not length or at >= len(body):  # the last chunk, or a cut-off one
+            return b"".join(parts)
+        at += 2 if body.startswith(b"\r\n", at) else 1
+    return body
+
+
+def inflated(body: bytes, window: int) -> bytes:
+    """The readable start of a compressed body of one or more members."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(window)
+        try:
+            parts.append(stream.decompress(body) + stream.flush())
+        except zlib.error:
+            break
+        body = stream.unused_data
+    return b"".join(parts)
+
+
+def decoded_body(body: bytes, headers: list[dict]) -> bytes:
+    """The body without its transfer and content encodings; empty if an encoding is unknown."""
+    codings = lambda name: [c.strip().lower() for h in headers if h["name"].lower() == name for c in h["value"].split(",")]
+    if "chunked" in codings("transfer-encoding"):
+        body = joined_chunks(body)
+    for coding in reversed(codings("content-encoding")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            # Servers send deflate with and without a header; archives may store the body decoded already.
+            body = inflated(body, 47) or (inflated(body, -15) if coding == "deflate" else b"") or body
+        elif coding not in ("identity", ""):
+            return b""
+    return body
 
 
 def parse_response(block: bytes | None) -> tuple[int | None, str, list[dict], str]:
@@ -24,6 +67,7 @@ def parse_response(block: bytes | None) -> tuple[int | None, str, list[dict], st
     first, *lines = head.decode("latin-1").split(LINE)
     status = first.split(" ")[1] if first.startswith("HTTP/") and " " in first else ""
     headers = [{"name": name.strip(), "value": value.strip()} for name, colon, value in (line.partition(":") for line in lines) if colon]
+    body = decoded_body(body, headers)
     kind = next((h["value"] for h in headers if h["name"].lower() == "content-type"), "")
     charset = kind.lower().partition("charset=")[2].partition(";")[0].strip(" \"'") or "utf-8"
     try:
@@ -48,8 +92,9 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     record), ``payload_digest`` and ``block``, the HTTP response as bytes. A
     record has ``record_id``, ``type``, ``refers_to``, ``target_uri``, ``date``,
     ``content_type``, ``source_digest``, ``block_digest``, ``content_length``
-    (bytes), ``block`` and ``header``, its WARC header lines. A null or broken
-    response gives records with an empty status and text. Repeated responses
+    (bytes), ``block`` and ``header``, its WARC header lines. Chunked bodies are
+    joined and gzip and deflate undone; a body in another encoding gives an empty
+    text. A null or broken response gives records with an empty status and text. Repeated responses
     give repeated records; other columns are left out.
     """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import random
 import zlib
@@ -133,6 +134,40 @@ def test_main_text_of_pages(spark):
     assert rows == {1: "A title\n\nOne & two three\n\nLast.", 2: "", 3: "", 4: ("plain words " * 30).strip(), 5: "cut &am"}
 
 
+PROSE = "Some words of prose that go on for a while, as articles do. " * 4
+
+
+@pytest.mark.parametrize("html, blocks", [
+    ("<div class='layout with-sidebar'><article><h1>T</h1><p>{p}</article><div class='sidebar'>{p}</div></div>", "T|{p}"),
+    ("<nav><a>Home</a></nav><article><h1><a href='t'>A linked title of some length</a></h1><p>{p}</article>", "A linked title of some length|{p}"),
+    ("<div class='layout-sidebar'><main><p>{p}</main></div>", "{p}"),
+    ("<article><p class='share'>Share this<p>{p}<p>Short.<p>{p}</article>", "{p}|Short.|{p}"),
+    ("<article><p>One.</p><div class='comments'>{p}</div></article><div id='comments'><article>{p}</article></div>", "One."),
+    ("<article><p>{p}<p><a href='r'>The report that this is about</a><p>{p}<ul><li><a>One article to read<li><a>Another article to read"
+     "<li><a>The last article to read</ul></article>", "{p}|The report that this is about|{p}"),
+    ("<div><a>Home</a><p><a>News</a></div><div><h1>A title</h1><p>{p}<p>Short.<p>{p}</div><div>2020 <a>Terms</a></div>", "A title|{p}|Short.|{p}"),
+    ("<ul><li>{p}<li>{p}</ul><table><tr><td>{p}<td><b>{p}<tr><td>{p}</b></table>", "{p}|{p}|{p}|{p}|{p}")])
+def test_main_text_of_common_markup(spark, html, blocks):
+    """Layout names, unclosed tags, comments, link lists and pages that mark no article."""
+    pages = spark.createDataFrame([(html.format(p=PROSE),)], "html string")
+    assert html_text.extract_main_text(pages).first().text.split("\n\n") == blocks.format(p=PROSE.strip()).split("|")
+
+
+@pytest.mark.parametrize("piece", ["<b>x ", "<p>x ", "<div>x ", "<b><i></b>x ", "<a>x ", "<!-- x ", "<div><b>x</div></b>"])
+def test_blocks_of_long_pages_with_unclosed_tags(piece):
+    """Time grows with the page: a search through all open tags would take hours here."""
+    assert html_text.page_blocks(piece * 100_000)
+
+
+def test_tree_splits_on_text_features():
+    def features(tree):
+        return set() if isinstance(tree, int) else {tree[0]} | features(tree[2]) | features(tree[3])
+
+    rows = html_text.labelled_features(html_text.LABELLED_PAGES)
+    tree = html_text.train_tree(rows)
+    assert len(features(tree)) > 2 and all(html_text.classify(tree, r) == r[-1] for r in rows)
+
+
 def test_derivatives_refer_to_their_response(spark):
     block = b"HTTP/1.1 404 Not Found\r\nContent-Type: text/html; charset=latin-1\r\nX-A: b:c\r\n\r\n<p>caf\xe9</p>"
     source = spark.createDataFrame([("<urn:uuid:1>", "http://a", "d", "sha1:x", bytearray(block)), (None, None, None, None, None)],
@@ -144,6 +179,29 @@ def test_derivatives_refer_to_their_response(spark):
     assert "WARC-Refers-To: <urn:uuid:1>" in text.header and len(rows) == 4 and meta.record_id != text.record_id
 
 
+@pytest.mark.parametrize("coding, encode", [
+    ("gzip", gzip.compress), ("deflate", zlib.compress), ("deflate", lambda b: zlib.compress(b)[2:-4]), ("X-GZIP", gzip.compress),
+    ("gzip, deflate", lambda b: zlib.compress(gzip.compress(b))), ("identity", bytes)])
+@pytest.mark.parametrize("chunked", [False, True])
+def test_encoded_bodies_give_the_same_text(coding, encode, chunked):
+    page = "<p>café</p>".encode() * 500
+    body = encode(page)
+    if chunked:
+        parts = [body[i:i + 70] for i in range(0, len(body), 70)]
+        body = b"".join(b"%X;a=b\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\nTrailer: x\r\n\r\n"
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {coding}\r\nTransfer-Encoding: chunked\r\n\r\n".encode()
+    assert warc_derivatives.parse_response(head + body)[3] == "\n".join(["café"] * 500)
+
+
+def test_unreadable_bodies_give_no_text():
+    text = lambda coding, body: warc_derivatives.parse_response(f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\n\r\n".encode() + body)[3]
+    assert text("unheard-of", b"abc") == text("gzip", b"") == "" and text("gzip", b"plain after all") == "plain after all"
+    whole = "".join(map(str, range(9000)))
+    cut = text("gzip", gzip.compress(whole.encode())[:-3000])
+    assert cut and whole.startswith(cut)
+    assert text("gzip", gzip.compress(b"one ") + gzip.compress(b"two")) == "one two"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     result = corpus_pipeline.run(spark, data_dir("odd"))
     assert result.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
