@@ -31,14 +31,16 @@ class LineLimits:
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-DATA_CHARS = 300  # a longer line made up mostly of words with digits is data, not a notice with a date or number
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, white space and digits; long lines of data keep their digits."""
+    """Hash of a line without regard to case, white space and digits.
+
+    A line made up mostly of words with digits is data, not a notice with a date or number, and keeps its digits.
+    """
     folded = F.regexp_replace(F.lower(F.btrim(line, F.lit(BLANKS))), BLANK_CLASS + "+", " ")
-    data = (F.length(line) > DATA_CHARS) & (2 * F.length(F.regexp_replace(line, DIGIT_WORD, "")) < F.length(line))
-    return F.xxhash64(F.when(data, folded).otherwise(F.regexp_replace(folded, "[0-9]+", "0")))
+    data = 2 * F.length(F.regexp_replace(line, DIGIT_WORD, "")) < F.length(line)
+    return F.xxhash64(F.when(~line.rlike("[0-9]") | data, folded).otherwise(F.regexp_replace(folded, "[0-9]+", "0")))
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -92,17 +94,21 @@ def frequent_lines(lines: DataFrame, docs: DataFrame, limits: LineLimits) -> Dat
 
 
 def boilerplate_by_document(docs: DataFrame, limits: LineLimits, host: str = "source") -> DataFrame:
-    """Per document with boilerplate: ``doc_id``, ``boilerplate`` (line keys) and ``boilerplate_words``."""
+    """Per text with boilerplate: ``doc_id``, ``host_key``, ``text_key``, ``boilerplate`` (line keys) and ``boilerplate_words``."""
     docs = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text").where("doc_id is not null")
     # Built inside the generator, so that the hash of a text and the split of a line are computed once.
     filled = let(F.xxhash64("text"), lambda key: F.transform(
         F.filter(split_lines(F.col("text")), lambda line: line.rlike(NOT_BLANK_CLASS)),
-        lambda line: F.struct(key.alias("text_key"), line.alias("raw"), F.size(split_words(line)).alias("words"))))
+        lambda line, i: F.struct(key.alias("text_key"), i.alias("place"), line.alias("raw"), F.size(split_words(line)).alias("words"))))
     lines = (docs.select("doc_id", "host", F.explode(filled).alias("x"))
-             .select("doc_id", "host", "x.text_key", "x.words", line_key(F.col("x.raw")).alias("line")))
+             .select("doc_id", "host", "x.text_key", "x.place", "x.words", line_key(F.col("x.raw")).alias("line")))
     frequent = frequent_lines(lines, docs, limits)
-    return (lines.join(frequent, ["host", "line"]).where(F.col("doc_id") != F.col("first_doc"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"), F.sum("words").alias("boilerplate_words")))
+    # A set of places, so that repeated rows of a document do not add up.
+    found = (lines.join(frequent, ["host", "line"]).where(F.col("doc_id") != F.col("first_doc"))
+             .groupBy("doc_id", F.col("host").alias("host_key"), "text_key")
+             .agg(F.collect_set(F.struct("place", "line", "words")).alias("found")))
+    return found.select("doc_id", "host_key", "text_key", F.array_distinct("found.line").alias("boilerplate"),
+                        F.aggregate("found.words", F.lit(0).cast("long"), lambda total, n: total + n).alias("boilerplate_words"))
 
 
 def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), host: str = "source") -> DataFrame:
@@ -111,16 +117,18 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), host
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; other columns
     pass through, except that columns named like a result are replaced. Null
     text counts as empty and fails the base rules; a null host is a host of its
-    own. A row without a doc_id is judged by the base rules alone. Rows with an
-    equal doc_id are judged together by their common line counts; each gives one row.
+    own. A row without a doc_id is judged by the base rules alone. Every row gives
+    one row and is judged by its own text, also where rows repeat or share a doc_id.
     """
-    results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "measured", "boilerplate",
+    keys = ["doc_id", "host_key", "text_key"]
+    results = ["host_key", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "measured", "boilerplate",
                "boilerplate_words", "base_failed", "kept", "clean_text"]
     docs = docs.drop(*[c for c in results if c != host])
     removed = boilerplate_by_document(docs, limits, host)
     n_words, n_repeat = F.col("measured.n_words"), F.col("measured.n_repeat_words")
     rest = n_words - F.coalesce(F.col("boilerplate_words"), F.lit(0))
-    judged = docs.withColumns(text_measures(F.col("text"))).join(removed, "doc_id", "left").withColumns({
+    judged = docs.withColumns(text_measures(F.col("text"))).withColumns(
+        {"host_key": F.coalesce(F.col(host), F.lit("")), "text_key": F.xxhash64("text")}).join(removed, keys, "left").withColumns({
         "n_words": n_words, "n_repeat_words": n_repeat,
         "base_failed": (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)})
     clean = F.array_join(F.filter(split_lines(F.col("text")),
@@ -128,4 +136,4 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), host
     return judged.withColumns({
         "kept": ~F.col("base_failed") & (rest >= limits.keep_share * n_words),
         "clean_text": F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(clean),
-    }).drop("measured", "boilerplate")
+    }).select(*docs.columns, *[c for c in results if c not in (*keys, "measured", "boilerplate", *docs.columns)])

@@ -43,6 +43,26 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all(rows[i].kept for i in range(70, 100))
 
 
+def test_repeated_rows_change_no_verdict(spark):
+    notice = "Subscribe to our letter for more news every day"
+    texts = [f"{notice}\n{' '.join(chr(97 + i) + 'x' * (k % 9) + chr(97 + k) for k in range(26))}\n" + " ".join(f"own{i}x{k}" for k in range(24 + i))
+             for i in range(26)]
+    docs = documents(spark, texts, source="s")
+    judge = lambda rows: {tuple(r) for r in quality_rules.apply_quality_rules(rows).collect()}
+    once = judge(docs)
+    assert sum(notice not in r[-1] for r in once) == 25  # the first document keeps the line
+    assert judge(docs.union(docs).union(docs.where("doc_id % 3 = 0"))) == once
+    # Another text under the same doc_id is judged by itself.
+    other = spark.createDataFrame([(5, "short", "s")], docs.schema)
+    assert once < judge(docs.union(other))
+
+
+def test_lines_of_data_are_no_boilerplate_at_any_length(spark):
+    texts = [f"{i} 2024-01-{i:02} 17:{i:02}\nPage {i} of the great catalogue\n" + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(30)]
+    rows = {r.doc_id: r.clean_text for r in quality_rules.apply_quality_rules(documents(spark, texts, source="s")).collect()}
+    assert all(rows[i].split("\n") == [texts[i].split("\n")[0], texts[i].split("\n")[2]] for i in range(1, 30))
+
+
 def test_long_notices_are_boilerplate(spark):
     notice = " ".join(f"notice{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(100))
     texts = [f"{notice} {1990 + i}\n{' '.join(f'w{i}x{k}' for k in range(60 + 60 * (i % 2)))}" for i in range(40)]
