@@ -1,9 +1,10 @@
 """Licence notices found with a positional index of rare words.
 
-Templates of notices are indexed by their words that are rarest in the corpus,
-with positions. A text's licence words are looked up, and words that stand in
-the same relative positions as in a template give a candidate place. A place
-counts if the template's key phrase stands where it belongs.
+Notices are indexed by their words that are rarest in the corpus: each word has
+postings of the notices that hold it and its position there. A text's licence
+words are looked up in one pass, whatever the number of notices, and postings
+that agree on a notice and its start give a candidate place. A place counts if
+the notice's key phrase stands where it belongs.
 """
 
 from __future__ import annotations
@@ -24,8 +25,14 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Identifiers of licences as package files and source headers write them, and the words before them.
+IDENTIFIERS = """0bsd agpl-3.0 apache-2.0 artistic-2.0 bsd-2-clause bsd-3-clause bsl-1.0 cc-by-4.0 cc-by-nc-4.0 cc-by-nc-nd-4.0
+    cc-by-nc-sa-4.0 cc-by-sa-3.0 cc-by-sa-4.0 cc0-1.0 cddl-1.0 epl-1.0 epl-2.0 gpl-2.0 gpl-3.0 isc lgpl-2.1 lgpl-3.0 mit mpl-1.1
+    mpl-2.0 ofl-1.1 unlicense wtfpl zlib""".split()
+IDENTIFIER_OPENINGS = ("spdx license identifier", "licensed under", "licensed under the", "available under the")
+
 # Label, notice and the key phrase that must stand in it; a label has one entry per wording.
-NOTICES = (
+WORDINGS = (
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0",
      "apache org licenses license 2 0"),
@@ -93,6 +100,15 @@ NOTICES = (
     ("artistic", "under the terms of the artistic license", "the artistic license"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
+
+
+def identifier_notices() -> list[tuple[str, str, str]]:
+    """A notice per identifier and opening; as they are short, the whole notice is its key phrase."""
+    plain = {name: name.replace("-", " ").replace(".", " ") for name in IDENTIFIERS}
+    return [(name, f"{opening} {words}", f"{opening} {words}") for name, words in plain.items() for opening in IDENTIFIER_OPENINGS]
+
+
+NOTICES = (*WORDINGS, *[n for n in identifier_notices() if n[1] not in {notice for _, notice, _ in WORDINGS}])
 RARE_WORDS = 3  # rarest words of a template in the index
 LEAST_WORDS = 2  # indexed words that must agree on a place
 
@@ -123,26 +139,45 @@ def rarest_words(docs: DataFrame, notices: Sequence[tuple[str, str, str]]) -> di
             for _, notice, _ in notices}
 
 
-def notice_places(words: Column, licence_words: Column, notice: list[str], key: list[str], rare: list[str]) -> Column:
-    """Start positions of a notice: places on which enough rare words agree and where the key phrase stands."""
-    index = F.create_map(*[F.lit(x) for w in rare for x in (w, notice.index(w))])
-    offsets = F.sort_array(F.transform(F.filter(licence_words, lambda x: x["word"].isin(rare)), lambda x: x["pos"] - index[x["word"]]))
-    least = min(LEAST_WORDS, len(rare))
-    key_at = next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
-    return let(offsets, lambda s: F.filter(F.array_distinct(F.filter(s, lambda x, i: F.coalesce(F.get(s, i + least - 1) == x, F.lit(False)))),
-                                           lambda start: at(words, start + key_at, key)))
+def word_postings(notices: Sequence[tuple[str, str, str]], rare: dict[str, list[str]]) -> dict[str, list[tuple[int, int]]]:
+    """Per indexed word the notices that hold it, by number, and its position in them."""
+    postings: dict[str, list[tuple[int, int]]] = {}
+    for number, (_, notice, _) in enumerate(notices):
+        words = rare[notice]
+        # The only indexed word of a short notice is posted twice, so that it agrees with itself.
+        for word in words if len(words) >= LEAST_WORDS else words * LEAST_WORDS:
+            postings.setdefault(word, []).append((number, notice.split().index(word)))
+    return postings
 
 
-def scored_places(words: Column, licence_words: Column, notice: list[str], key: list[str], rare: list[str], label: str) -> Column:
+def notice_places(words: Column, licence_words: Column, notices: Sequence[tuple[str, str, str]], postings: dict[str, list[tuple[int, int]]]) -> Column:
     """``label``, ``pos`` and ``score`` (share of the notice's words in place) per place of a notice."""
-
-    def place(start: Column) -> Column:
+    posting = lambda number, at: F.struct(F.lit(number).alias("notice"), F.lit(at).alias("at"))
+    index = F.create_map(*[c for word, found in postings.items() for c in (F.lit(word), F.array(*[posting(*p) for p in found]))])
+    starts = F.flatten(F.transform(F.filter(licence_words, lambda x: x["word"].isin(list(postings))), lambda x: F.transform(
+        index[x["word"]], lambda p: F.struct(p["notice"].alias("notice"), (x["pos"] - p["at"]).alias("start")))))
+    # Equal places are neighbours after sorting.
+    agreed = let(F.sort_array(starts), lambda s: F.array_distinct(
+        F.filter(s, lambda x, i: F.coalesce(F.get(s, i + LEAST_WORDS - 1) == x, F.lit(False)))))
+
+    key_start = lambda notice, key: next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
+    templates = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(notice.split()).alias("words"), F.lit(key.split()).alias("key"),
+                                   F.lit(key_start(notice.split(), key.split())).alias("key_at")) for label, notice, key in notices])
+
+    def keyed(place: Column) -> Column:
+        template = F.get(templates, place["notice"])
+        first = place["start"] + template["key_at"]
+        return (first >= 0) & (F.slice(words, F.greatest(first, F.lit(0)) + 1, F.size(template["key"])) == template["key"])
+
+    def scored(place: Column) -> Column:
+        template = F.get(templates, place["notice"])
         # Positions before the text read as past its end: nothing stands there.
-        word = lambda k: F.get(words, F.when(start + k >= 0, start + k).otherwise(F.size(words)))
-        held = F.size(F.filter(F.lit(notice), lambda w, k: F.coalesce(word(k) == w, F.lit(False))))
-        return F.struct(F.lit(label).alias("label"), start.cast("long").alias("pos"), (held / F.lit(float(len(notice)))).alias("score"))
+        word = lambda k: F.get(words, F.when(place["start"] + k >= 0, place["start"] + k).otherwise(F.size(words)))
+        held = F.size(F.filter(template["words"], lambda w, k: F.coalesce(word(k) == w, F.lit(False))))
+        return F.struct(template["label"].alias("label"), place["start"].cast("long").alias("pos"),
+                        (held / F.size(template["words"])).alias("score"))
 
-    return F.transform(notice_places(words, licence_words, notice, key, rare), place)
+    return F.transform(F.filter(agreed, keyed), scored)
 
 
 def phrase_places(words: Column, licence_words: Column, phrase: list[str], label: str) -> Column:
@@ -160,20 +195,17 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOT
     gives one row; other columns pass through, those named like a result are replaced.
     """
     docs = docs.drop("n_words", "phrases", "notices", "license_scan")
-    rare = rarest_words(docs, notices)
-    vocabulary = sorted({w for words in rare.values() for w in words} | {p.split()[0] for p in PHRASES})
+    postings = word_postings(notices, rarest_words(docs, notices))
+    vocabulary = sorted(set(postings) | {p.split()[0] for p in PHRASES})
 
     def scan(words: Column) -> Column:
         numbered = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("pos"))), lambda x: x["word"].isin(vocabulary))
         return let(numbered, lambda found: F.struct(
-            F.size(words).cast("long").alias("n_words"), phrases(words, found).alias("phrases"), matches(words, found).alias("notices")))
+            F.size(words).cast("long").alias("n_words"), phrases(words, found).alias("phrases"),
+            notice_places(words, found, notices, postings).alias("notices")))
 
     def phrases(words: Column, found: Column) -> Column:
         return F.concat(*[phrase_places(words, found, phrase.split(), label) for phrase, label in PHRASES.items()])
 
-    def matches(words: Column, found: Column) -> Column:
-        return F.concat(*[scored_places(words, found, notice.split(), key.split(), rare[notice], label)
-                          for label, notice, key in notices])
-
     scanned = docs.withColumn("license_scan", let(lower_words(F.col("text")), scan))
     return scanned.withColumns({c: F.col(f"license_scan.{c}") for c in ("n_words", "phrases", "notices")}).drop("license_scan")

@@ -182,7 +182,39 @@ def test_license_phrases_and_notices(spark):
     assert not rows[first + 2].notices and not rows[first + 3].notices
 
 
+def test_notices_match_a_search_at_every_place(spark):
+    """A notice is where its key phrase stands and at least two of its rarest words are in place."""
+    rng = random.Random(12)
+    notices = license_index.NOTICES
+    texts = list(ODD_TEXTS)
+    for _ in range(90):
+        parts = [rng.choice(notices)[1].split() for _ in range(4)]
+        for part in parts:  # spoil some, cut others off
+            for _ in range(rng.randrange(3)):
+                part[rng.randrange(len(part))] = rng.choice(["license", "the", "other"])
+        texts.append(" ".join(w for part in parts for w in part[rng.choice([0, 0, 2]):]))
+    docs = documents(spark, texts)
+    rare = license_index.rarest_words(docs, notices)
+    rows = license_index.find_licenses(docs).collect()
+    total = 0
+    for r in rows:
+        own = dict(enumerate(plain_words(texts[r.doc_id])))
+        expected = []
+        for label, notice, key in notices if len(own) < 1000 else ():
+            words = notice.split()
+            key_at = f" {notice} ".index(f" {key} ")
+            first = len(notice[:key_at].split())
+            for start in range(-len(words), len(own)):
+                held = [own.get(start + k) == w for k, w in enumerate(words)]
+                if all(held[first:first + len(key.split())]) and sum(held[words.index(w)] for w in rare[notice]) >= 2:
+                    expected.append((label, start, sum(held) / len(words)))
+        assert sorted(map(tuple, r.notices)) == sorted(expected)
+        total += len(expected)
+    assert total > 100
+
+
 @pytest.mark.parametrize("label, text", [
+    ("bsd-3-clause", "// SPDX-License-Identifier: BSD-3-Clause"), ("apache-2.0", "Licensed under Apache-2.0, see the file."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\n of this software and associated "
             "documentation files (the \"Software\"), to deal\n in the Software without restriction"),
     ("gpl-3.0", "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 "
