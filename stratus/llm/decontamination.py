@@ -1,19 +1,21 @@
 """Benchmark decontamination: test questions and answers found in documents by one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words. Every run of 13 words of a
-benchmark item is a pattern; each benchmark word is written as one character,
-so the automaton is small and a document is scanned once. Hits are mapped back
-to word positions and to character offsets of the original text.
+Texts are normalised to lower-case words, and each benchmark word is written as
+one character. An item is cut into pieces of 7 words, which are the patterns:
+any 13 words in a row hold a whole piece, so a hit and the words around it tell
+every common run of 13 words. The automaton has at most one node per benchmark
+word, and a document is scanned once. Hits are mapped back to word positions and
+to character offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.session import job_folder
@@ -23,11 +25,11 @@ WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 20
 # Letters, digits and every character beyond ASCII, after A-Z became lower case.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Characters of benchmark text that one automaton takes; a larger benchmark is scanned for in several blocks.
-BLOCK_CHARS = 1_000_000
+# Characters of benchmark text that one automaton takes, some 100 MB of memory; a larger benchmark takes several.
+BLOCK_CHARS = 5_000_000
 OTHER_WORD = "\x00"
 
-SCAN_SCHEMA = "n_words long, n_hit long, hits array<struct<item_id:long,first_word:long,last_word:long,start:long,end:long>>"
+HITS = "array<struct<item_id:long,first_word:long,last_word:long,start:long,end:long>>"
 
 
 def normalised(text: str | None) -> bytes:
@@ -40,42 +42,65 @@ def word_code(number: int) -> str:
 
 
 class BenchmarkIndex:
-    """The automaton of a set of benchmark items."""
+    """The automaton of a set of benchmark items.
+
+    A pattern's value has, per different surroundings of the piece in the items, the words before it (nearest
+    first), those after it and the items. Only the words that a window around the piece can reach are kept.
+    """
 
     def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW_WORDS):
         self.codes: dict[bytes, str] = {}
-        patterns: dict[str, set[int]] = {}
+        self.window = window
+        piece = (window + 1) // 2
+        reach = window - piece
+        patterns: dict[str, dict[tuple[str, str], set[int]]] = {}
         for item_id, text in items:
-            words = WORD.findall(normalised(text))
-            line = "".join(self.codes.setdefault(w, word_code(len(self.codes))) for w in words)
-            size = min(window, len(line))
-            for i in range(len(line) - size + 1 if line else 0):
-                patterns.setdefault(line[i:i + size], set()).add(item_id)
+            line = "".join([self.codes.setdefault(w, word_code(len(self.codes))) for w in WORD.findall(normalised(text))])
+            if 0 < len(line) < window:  # found as a whole only
+                patterns.setdefault(line, {}).setdefault(("", ""), set()).add(item_id)
+                continue
+            for i in range(0, len(line) - piece + 1, piece):
+                around = line[max(0, i - reach):i][::-1], line[i + piece:i + window]
+                patterns.setdefault(line[i:i + piece], {}).setdefault(around, set()).add(item_id)
         self.automaton = ahocorasick.Automaton()
-        for pattern, ids in patterns.items():
-            self.automaton.add_word(pattern, (len(pattern), ids))
+        for pattern, places in patterns.items():
+            self.automaton.add_word(pattern, (len(pattern), [(before, after, tuple(ids)) for (before, after), ids in places.items()]))
         if patterns:
             self.automaton.make_automaton()
         self.empty = not patterns
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int, int]]]:
-        """The number of words, and (item, first word, last word) per place, joined where an item's places overlap."""
+        """The number of words, and (item, first word, last word) per place, joined where an item's places touch."""
         words = WORD.findall(normalised(text))
         if self.empty:
             return len(words), []
         line = "".join([self.codes.get(w, OTHER_WORD) for w in words])
-        open_places: dict[int, list[int]] = {}
-        found = []
-        for end, (size, ids) in self.automaton.iter(line):
+        runs: dict[int, set[tuple[int, int]]] = {}
+        for end, (size, places) in self.automaton.iter(line):
             start = end - size + 1
-            for item in ids:
-                place = open_places.get(item)
-                if place and start <= place[1] + 1:
-                    place[0], place[1] = min(place[0], start), end
-                else:
-                    open_places[item] = place = [start, end]
-                    found.append((item, place))
-        return len(words), [(item, a, b) for item, (a, b) in found]
+            before_text, after_text = line[max(0, start - self.window):start][::-1], line[end + 1:end + 1 + self.window]
+            for before, after, ids in places:
+                first, last = start - common_start(before, before_text), end + common_start(after, after_text)
+                if last - first + 1 >= self.window or not (before or after):
+                    for item in ids:
+                        runs.setdefault(item, set()).add((first, last))
+        return len(words), [(item, a, b) for item, found in runs.items() for a, b in joined_runs(found)]
+
+
+def common_start(a: str, b: str) -> int:
+    """How many characters two strings share at their start."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def joined_runs(runs: set[tuple[int, int]]) -> list[list[int]]:
+    """Runs in order, those that overlap or touch as one."""
+    joined: list[list[int]] = []
+    for a, b in sorted(runs):
+        if joined and a <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], b)
+        else:
+            joined.append([a, b])
+    return joined
 
 
 def character_offsets(text: str, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
@@ -86,13 +111,13 @@ def character_offsets(text: str, places: list[tuple[int, int, int]]) -> list[tup
     return [(item, a, b, size(spans[a][0]), size(spans[b][1])) for item, a, b in places]
 
 
-def covered_words(places: list) -> int:
-    """How many word positions the (first word, last word) pairs cover."""
-    total, reached = 0, -1
-    for a, b in sorted(places):
-        total += max(0, b - max(a, reached + 1) + 1)
-        reached = max(reached, b)
-    return total
+def covered_words(hits: Column) -> Column:
+    """How many words lie in at least one of the hits."""
+    places = F.array_sort(F.transform(hits, lambda h: F.struct(h["first_word"].alias("first"), h["last_word"].alias("last"))))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("last"))
+    return F.aggregate(places, start, lambda acc, h: F.struct(
+        (acc["n"] + F.greatest(F.lit(0), h["last"] - F.greatest(h["first"] - 1, acc["last"]))).alias("n"),
+        F.greatest(acc["last"], h["last"]).alias("last")), lambda acc: acc["n"])
 
 
 def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -114,41 +139,48 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     and last word (from 0) and the character offsets in the original text (end
     exclusive). Null and empty texts have no words and are clean; items without
     words match nothing; repeated items count once. Other columns pass through,
-    columns named like a result are replaced. The benchmark is read in blocks
-    of ``block_chars`` characters: each block is one automaton on the executors
-    and one scan of the texts, and hits of earlier blocks are kept.
+    columns named like a result or ``contamination_...`` are replaced. A benchmark beyond ``block_chars``
+    characters is searched for in blocks, each with one automaton in memory and
+    one scan of the texts; only the hits of further blocks are stored.
     """
     spark = docs.sparkSession
-    out = docs.drop("n_words", "n_hit", "hits", "contaminated").withColumn(
-        "hits", F.lit(None).cast("array<struct<item_id:long,first_word:long,last_word:long,start:long,end:long>>"))
+    docs = docs.drop("n_words", "n_hit", "hits", "contaminated", "contamination_scan", "contamination_key", "contamination_more")
+    blocks = benchmark_blocks(benchmark, block_chars)
+    out = docs.withColumn("contamination_scan", scan_for(spark, next(blocks))("text"))
+    hits = F.col("contamination_scan.hits")
     folder = None
-    for k, items in enumerate(benchmark_blocks(benchmark, block_chars)):
-        if k:  # a scan of its own, with one automaton in memory
-            folder = folder or job_folder(spark, "contamination")
-            out.write.parquet(f"{folder}/{k}")
-            out = spark.read.schema(out.schema).parquet(f"{folder}/{k}")
-        out = scan_block(out, items)
+    for k, items in enumerate(blocks):
+        folder = folder or job_folder(spark, "contamination")
+        found = docs.select(text_key().alias("contamination_key"), scan_for(spark, items)("text").alias("scan")).where("size(scan.hits) > 0")
+        found.select("contamination_key", "scan.hits").distinct().write.parquet(f"{folder}/block={k}")
+    if folder:
+        more = spark.read.schema(f"contamination_key string, hits {HITS}").parquet(f"{folder}/block=*")
+        more = more.groupBy("contamination_key").agg(F.flatten(F.collect_list("hits")).alias("contamination_more"))
+        out = out.withColumn("contamination_key", text_key()).join(more, "contamination_key", "left")
+        hits = F.concat(hits, F.coalesce("contamination_more", F.array().cast(HITS)))
     n_words, n_hit = F.col("n_words"), F.col("n_hit")
-    return out.withColumn("contaminated", (n_hit > 0) & (CONTAMINATED_SHARE * n_hit >= n_words))
+    return (out.withColumns({"n_words": F.col("contamination_scan.n_words"), "hits": hits}).withColumn("n_hit", covered_words(F.col("hits")))
+            .withColumn("contaminated", (n_hit > 0) & (CONTAMINATED_SHARE * n_hit >= n_words))
+            .select(*docs.columns, "n_words", "n_hit", "hits", "contaminated"))
+
 
+def text_key() -> Column:
+    return F.sha2("text", 256)
 
-def scan_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    @F.pandas_udf(SCAN_SCHEMA)
-    def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+def scan_for(spark: SparkSession, items: list[tuple[int, str]]) -> Callable[[str], Column]:
+    """A function that gives the ``n_words`` and ``hits`` of a text column for a block of items."""
+    shared = spark.sparkContext.broadcast(items)
+
+    @F.pandas_udf(f"n_words long, hits {HITS}")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = BenchmarkIndex(shared.value)
-        for texts, earlier in batches:
+        keys = ("item_id", "first_word", "last_word", "start", "end")
+        for texts in batches:
             rows = []
-            for text, before in zip(texts, earlier):
+            for text in texts:
                 n_words, places = index.scan(text)
-                hits = character_offsets(text, places) if places else []
-                if before is not None:
-                    hits = [tuple(h.values()) if isinstance(h, dict) else tuple(h) for h in before] + hits
-                keys = ("item_id", "first_word", "last_word", "start", "end")
-                rows.append((n_words, covered_words([h[1:3] for h in hits]) if hits else 0, [dict(zip(keys, h)) for h in hits]))
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "hits"])
-
-    scanned = docs.withColumn("scan", scan("text", "hits"))
-    return scanned.withColumns({c: F.col(f"scan.{c}") for c in ("n_words", "n_hit", "hits")}).drop("scan")
+                rows.append((n_words, [dict(zip(keys, hit)) for hit in character_offsets(text, places)] if places else []))
+            yield pd.DataFrame(rows, columns=["n_words", "hits"])
 
+    return scan

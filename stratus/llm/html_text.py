@@ -53,14 +53,16 @@ LABELLED_PAGES = (
     # An article with short lines and single links, between a menu, an advert, comments and a footer.
     (("menu", 1, 1, 1, 0), ("menu", 2, 2, 1, 0), ("menu", 1, 1, 1, 0), ("advert", 10, 0, 1, 0),
      ("text", 8, 0, 0, 1), ("text", 60, 0, 0, 1), ("text", 1, 0, 0, 1), ("text", 45, 9, 0, 1), ("text", 4, 4, 0, 1),
-     ("text", 30, 0, 0, 1), ("text", 14, 14, 0, 1), ("text", 25, 0, 0, 1), ("text", 3, 0, 0, 1), ("comments", 40, 0, 1, 0), ("comments", 55, 3, 1, 0), ("footer", 5, 1, 1, 0)),
+     ("text", 30, 0, 0, 1), ("text", 14, 14, 0, 1), ("text", 25, 0, 0, 1), ("text", 3, 0, 0, 1),
+     ("comments", 40, 0, 1, 0), ("comments", 55, 3, 1, 0), ("footer", 5, 1, 1, 0)),
     # An article of a few words.
     (("menu", 1, 1, 1, 0), ("menu", 1, 1, 1, 0), ("advert", 12, 0, 1, 0), ("text", 1, 0, 0, 1), ("text", 2, 0, 0, 1), ("footer", 6, 0, 1, 0)),
     # An article with a list of links to others in it.
     (("text", 9, 0, 0, 1), ("text", 70, 0, 0, 1), ("text", 6, 6, 0, 0), ("text", 9, 9, 0, 0), ("text", 7, 7, 0, 0), ("text", 5, 5, 0, 0),
      ("text", 50, 5, 0, 1), ("text", 4, 2, 0, 1), ("text", 20, 0, 0, 1)),
     # A linked title, and a list of links at the end of the article.
-    (("menu", 1, 1, 1, 0), ("text", 8, 8, 0, 1), ("text", 50, 0, 0, 1), ("text", 30, 0, 0, 1), ("text", 6, 6, 0, 0), ("text", 9, 9, 0, 0), ("text", 5, 5, 0, 0)),
+    (("menu", 1, 1, 1, 0), ("text", 8, 8, 0, 1), ("text", 50, 0, 0, 1), ("text", 30, 0, 0, 1),
+     ("text", 6, 6, 0, 0), ("text", 9, 9, 0, 0), ("text", 5, 5, 0, 0)),
     # Parts without telling names: a menu, a box, the text, a list of links and small print.
     (("a", 1, 1, 0, 0), ("a", 1, 1, 0, 0), ("a", 2, 2, 0, 0), ("b", 4, 0, 0, 0), ("c", 7, 0, 0, 1), ("c", 70, 0, 0, 1), ("c", 35, 3, 0, 1),
      ("c", 3, 0, 0, 1), ("c", 80, 0, 0, 1), ("d", 3, 0, 0, 0), ("d", 5, 5, 0, 0), ("d", 4, 4, 0, 0), ("d", 6, 6, 0, 0), ("e", 6, 2, 0, 0),

@@ -82,9 +82,9 @@ def text_measures(text: Column) -> dict[str, Column]:
 def frequent_lines(lines: DataFrame, docs: DataFrame, limits: LineLimits) -> DataFrame:
     """Lines above the limits: ``host``, ``line`` and ``first_doc``, the document that keeps the line."""
     # Exact copies of a document count once, so copying a text does not make its lines boilerplate.
-    hosts = (docs.where("text is not null").select("host", F.xxhash64("text").alias("text_key")).distinct()
+    hosts = (docs.where("text is not null").select("host", F.xxhash64("text").alias("boilerplate_text")).distinct()
              .groupBy("host").agg(F.count("*").alias("host_texts")))
-    texts = lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"), F.max("words").alias("words"))
+    texts = lines.groupBy("host", "line", "boilerplate_text").agg(F.min("doc_id").alias("doc_id"), F.max("words").alias("words"))
     counts = (texts.groupBy("host", "line")
               .agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("first_doc"), F.max("words").alias("line_words"))
               .where(F.col("n_texts") > limits.min_texts))
@@ -94,20 +94,20 @@ def frequent_lines(lines: DataFrame, docs: DataFrame, limits: LineLimits) -> Dat
 
 
 def boilerplate_by_document(docs: DataFrame, limits: LineLimits, host: str = "source") -> DataFrame:
-    """Per text with boilerplate: ``doc_id``, ``host_key``, ``text_key``, ``boilerplate`` (line keys) and ``boilerplate_words``."""
+    """Per text with boilerplate: ``doc_id``, ``boilerplate_host``, ``boilerplate_text``, ``boilerplate`` (line keys) and ``boilerplate_words``."""
     docs = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text").where("doc_id is not null")
     # Built inside the generator, so that the hash of a text and the split of a line are computed once.
     filled = let(F.xxhash64("text"), lambda key: F.transform(
         F.filter(split_lines(F.col("text")), lambda line: line.rlike(NOT_BLANK_CLASS)),
-        lambda line, i: F.struct(key.alias("text_key"), i.alias("place"), line.alias("raw"), F.size(split_words(line)).alias("words"))))
+        lambda line, i: F.struct(key.alias("boilerplate_text"), i.alias("place"), line.alias("raw"), F.size(split_words(line)).alias("words"))))
     lines = (docs.select("doc_id", "host", F.explode(filled).alias("x"))
-             .select("doc_id", "host", "x.text_key", "x.place", "x.words", line_key(F.col("x.raw")).alias("line")))
+             .select("doc_id", "host", "x.boilerplate_text", "x.place", "x.words", line_key(F.col("x.raw")).alias("line")))
     frequent = frequent_lines(lines, docs, limits)
     # A set of places, so that repeated rows of a document do not add up.
     found = (lines.join(frequent, ["host", "line"]).where(F.col("doc_id") != F.col("first_doc"))
-             .groupBy("doc_id", F.col("host").alias("host_key"), "text_key")
+             .groupBy("doc_id", F.col("host").alias("boilerplate_host"), "boilerplate_text")
              .agg(F.collect_set(F.struct("place", "line", "words")).alias("found")))
-    return found.select("doc_id", "host_key", "text_key", F.array_distinct("found.line").alias("boilerplate"),
+    return found.select("doc_id", "boilerplate_host", "boilerplate_text", F.array_distinct("found.line").alias("boilerplate"),
                         F.aggregate("found.words", F.lit(0).cast("long"), lambda total, n: total + n).alias("boilerplate_words"))
 
 
@@ -115,20 +115,20 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), host
     """``docs`` with the measures, ``base_failed``, ``kept`` and ``clean_text``, the text without boilerplate lines.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; other columns
-    pass through, except that columns named like a result are replaced. Null
+    pass through; those named like a result or ``boilerplate_...`` are replaced. Null
     text counts as empty and fails the base rules; a null host is a host of its
     own. A row without a doc_id is judged by the base rules alone. Every row gives
     one row and is judged by its own text, also where rows repeat or share a doc_id.
     """
-    keys = ["doc_id", "host_key", "text_key"]
-    results = ["host_key", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "measured", "boilerplate",
+    keys = ["doc_id", "boilerplate_host", "boilerplate_text"]
+    results = ["boilerplate_host", "boilerplate_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "measured", "boilerplate",
                "boilerplate_words", "base_failed", "kept", "clean_text"]
     docs = docs.drop(*[c for c in results if c != host])
     removed = boilerplate_by_document(docs, limits, host)
     n_words, n_repeat = F.col("measured.n_words"), F.col("measured.n_repeat_words")
     rest = n_words - F.coalesce(F.col("boilerplate_words"), F.lit(0))
     judged = docs.withColumns(text_measures(F.col("text"))).withColumns(
-        {"host_key": F.coalesce(F.col(host), F.lit("")), "text_key": F.xxhash64("text")}).join(removed, keys, "left").withColumns({
+        {"boilerplate_host": F.coalesce(F.col(host), F.lit("")), "boilerplate_text": F.xxhash64("text")}).join(removed, keys, "left").withColumns({
         "n_words": n_words, "n_repeat_words": n_repeat,
         "base_failed": (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)})
     clean = F.array_join(F.filter(split_lines(F.col("text")),
