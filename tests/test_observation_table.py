@@ -9,7 +9,7 @@ import pytest
 from stratus.functions.schema import OBSERVATION_COLUMNS
 from stratus.sources import observation_table as tables
 from stratus.sources.tables import read_table
-from stratus.streaming.offsets import unseen_records
+from stratus.streaming.offsets import BLOCK, SEEN_DDL, unseen_records
 from tests.compare import normalised
 from tests.conftest import data_dir
 
@@ -81,3 +81,22 @@ def test_offsets_are_kept_as_ranges(spark, scratch):
     assert fresh == [[1, 2, 3, 3, 70_000], [4, 5, 70_001], [6, 10], [7, 8, 9], [7, 8, 9]]
     ranges = spark.read.parquet(f"{scratch}/batch_id=3").collect()
     assert {(r["first"], r["last"]) for r in ranges} == {(1, 10), (70_000, 70_001)}
+
+
+def test_offsets_with_gaps_are_held_against_their_own_block_only(spark, scratch):
+    def batch(number, condition):
+        records = spark.range(3 * BLOCK).where(condition).selectExpr("'t' as topic", "0 as partition", "id as offset")
+        return [r.offset for r in unseen_records(records, scratch, number).orderBy("offset").collect()]
+
+    assert batch(0, "id % 10 > 0") == [i for i in range(3 * BLOCK) if i % 10]
+    assert batch(1, "true") == list(range(0, 3 * BLOCK, 10))
+    ranges = {n: spark.read.parquet(f"{scratch}/batch_id={n}").collect() for n in (0, 1)}
+    assert all(r["first"] // BLOCK == r["last"] // BLOCK for r in ranges[0])
+    assert sorted((r["first"], r["last"]) for r in ranges[1]) == [(i * BLOCK, (i + 1) * BLOCK - 1) for i in range(3)]
+
+
+def test_stored_ranges_may_span_blocks(spark, scratch):
+    spark.createDataFrame([("t", 0, 5, 2 * BLOCK)], SEEN_DDL).write.parquet(f"{scratch}/batch_id=0")
+    offsets = [4, 5, BLOCK, 2 * BLOCK, 2 * BLOCK + 1]
+    records = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+    assert sorted(r.offset for r in unseen_records(records, scratch, 1).collect()) == [4, 2 * BLOCK + 1]
