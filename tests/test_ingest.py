@@ -154,6 +154,13 @@ def test_ingest_keeps_one_parse_and_no_shuffle_before_the_dedupe(spark):
     assert "Exchange" not in physical
 
 
+def test_records_are_dealt_to_tasks_before_they_are_parsed(spark):
+    for read in (ingest.ingest_observations, ingest.flatten_messages, ingest.explode_conditions):
+        plan = read(records(spark, [json.dumps(BASE)]))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning(topic" in plan.partition("Generate inline")[2]
+        assert plan.count("Exchange ") == 1
+
+
 def test_later_filters_do_not_copy_the_parse(spark):
     from stratus.operators import report
     rows = ingest.ingest_observations(records(spark, [json.dumps(BASE)]))
