@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.llm import decontamination, license_index, line_templates, passages, quality_rules, queries, secret_scan
+from stratus.session import job_folder
 from tests.llm.rows import ODD_TEXTS, blank_words, documents, plain_words
 
 
@@ -131,6 +133,18 @@ def test_cuts_match_all_windows(spark):
     assert found == {doc: cut for doc, cut in expected.items() if cut} and len(found) > 10
 
 
+def test_tokens_of_copied_lines_are_counted_once_per_line(spark):
+    """However many texts copy a line, its tokens are read once; the counts are those of all texts."""
+    line = lambda end: f"one two three four {end}"
+    texts = [f"own{i}\n{line('a')}" for i in range(40)] + [f"{line('a')}\n{line('b')}\n\t{line('b')}\nx{i}" for i in range(3)]
+    limits = line_templates.TemplateLimits()
+    lines = line_templates.parsed_lines(documents(spark, texts), limits).withColumn("tokens", line_templates.line_tokens(F.col("line")))
+    candidates = lines.withColumns({"long": F.lit(False), "line": F.xxhash64("tokens")})
+    different, fixed = line_templates.fixed_tokens(candidates, F.lit(2), f"{job_folder(spark, 'test')}/different")
+    assert different.count() == 2
+    assert sorted(r.n_texts for r in fixed.collect()) == [3, 43, 43, 43, 43, 43]
+
+
 def test_lines_with_a_common_opening_stay(spark):
     name = lambda i, k: chr(97 + i) * 3 + chr(97 + k)
     texts = [f"This is a {name(i, 0)} {name(i, 1)}\nThis is a very good {name(i, 2)}\nThis is a line of all" for i in range(20)]
