op7_license_index: split texts into words instead of extracting each word

Symptom: The licence search used 443 CPU seconds a GB, nearly all of it in the two passes that cut texts into words.
Evidence: Thread samples stood in the match of each letter against a negated character class. Extracting the words took 95 to 102 CPU seconds on 0.1 GB of documents, splitting at the characters between them 13 to 16.
Fix: lower_words() splits the text at everything that is no word and drops the empty ends. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4200 -> 1046 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 235 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -112,12 +112,16 @@ NOTICES = (*WORDINGS, *[n for n in identifier_notices() if n[1] not in {notice f
 RARE_WORDS = 3  # rarest words of a template in the index
 LEAST_WORDS = 2  # indexed words that must agree on a place
 
-WORDS = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def lower_words(text: Column) -> Column:
-    """Words of letters, digits and characters beyond ASCII, in lower case; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(1))
+    """Words of letters, digits and characters beyond ASCII, in lower case; none for null.
+
+    Splitting takes a fraction of the CPU time that extracting every match does.
+    """
+    # What stands before the first and after the last separator may be empty.
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def at(words: Column, start: Column, phrase: list[str]) -> Column:

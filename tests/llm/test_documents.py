@@ -196,6 +196,17 @@ def test_license_phrases_and_notices(spark):
     assert not rows[first + 2].notices and not rows[first + 3].notices
 
 
+def test_licence_words_are_split_off_the_text(spark):
+    texts = [*ODD_TEXTS, " ,MIT license.", "mit", "...", "a\x00b\x7f", "`A`-\U0001F600 x\n\nÉ2_", "\n" * 50 + "z"]
+    docs = documents(spark, texts)
+    words = docs.select("doc_id", license_index.lower_words(F.col("text")).alias("words"))
+    for r in words.collect():
+        assert r.words == plain_words((texts[r.doc_id] or "").lower())
+    # Extracting the words match by match takes several times the CPU time.
+    plan = license_index.find_licenses(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and "regexp_extract_all" not in plan
+
+
 def test_notices_match_a_search_at_every_place(spark):
     """A notice is where its key phrase stands and at least two of its rarest words are in place."""
     rng = random.Random(12)
