@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.schema import RECORD_KEY
+from stratus.functions import derive
+from stratus.functions.schema import DERIVED_COLUMNS, RECORD_KEY
 from stratus.functions.time import to_date, utc_date
 from stratus.operators import ingest, report, summaries
 from stratus.plans.report_jobs import DEFAULT_AS_OF
@@ -48,6 +49,16 @@ def ingest_observations(spark: SparkSession, folder: str, table: str | None = No
     return ingest_messages(_records(spark, folder), table, quarantine)
 
 
+def rows_beyond(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ingested ``rows`` that ``stored`` lacks, each as often as it is missing, without their derived columns.
+
+    These follow from the readings, so they need not be shuffled to compare rows.
+    A stored row with other values there equals no ingested row.
+    """
+    same = F.col("comfort_index").eqNullSafe(derive.comfort_index()) & F.col("daylight_hours").eqNullSafe(derive.daylight_hours())
+    return rows.drop(*DERIVED_COLUMNS).exceptAll(stored.where(same).drop(*DERIVED_COLUMNS))
+
+
 def recover_lost_rows(records: DataFrame, table: str) -> DataFrame:
     """Appends the observation rows that ``records`` give and ``table`` lacks, and returns them.
 
@@ -56,7 +67,7 @@ def recover_lost_rows(records: DataFrame, table: str) -> DataFrame:
     """
     spark = records.sparkSession
     stored = as_observations(read_observations_or_empty(spark, table))
-    batch = append_observations(as_observations(ingest.ingest_observations(records)).exceptAll(stored), table)
+    batch = append_observations(rows_beyond(as_observations(ingest.ingest_observations(records)), stored), table)
     return read_batch(spark, table, batch)
 
 

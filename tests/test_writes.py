@@ -104,6 +104,22 @@ def test_lost_rows_are_recovered_once(spark, scratch):
         full - normalised(every.where("city = 'Sydney'").collect())
 
 
+def test_rows_stored_with_other_derived_values_count_as_lost(spark, scratch):
+    records, table = read_table(spark, data_dir("odd"), "weather_messages"), f"{scratch}/table"
+    every = ingest_jobs.ingest_observations(spark, data_dir("odd"))
+    # Made up for the test: some stored rows have another tier, some no daylight, and some are there twice.
+    stored = every.withColumns({"comfort_index": F.when(F.col("city") == "Sydney", "Other").otherwise(F.col("comfort_index")),
+                                "daylight_hours": F.when(F.col("humidity") % 5 == 0, None).otherwise(F.col("daylight_hours"))})
+    stored = stored.union(stored.where("humidity is null or humidity % 2 = 0"))
+    append_observations(stored, table)
+    expected = normalised(every.collect()) - normalised(stored.collect())
+    plan = ingest_jobs.rows_beyond(every, stored)._jdf.queryExecution().executedPlan().toString()
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(city" in line]
+    assert "humidity" in shuffle and "comfort_index" not in shuffle and "daylight_hours" not in shuffle
+    assert 0 < expected.total() < every.count()
+    assert normalised(ingest_jobs.recover_lost_rows(records, table).collect()) == expected
+
+
 def test_daily_run_reports_a_collected_answer(spark, scratch):
     """One made-up answer for Sydney passes from the collector into the day's report."""
     from stratus.plans import daily_jobs
