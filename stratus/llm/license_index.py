op7_license_index: number only the licence words of a text

Symptom: The pass that looks up licence words took half as much CPU time again as the one that counts them, over the same texts.
Evidence: It made a struct with word and position for every word and then dropped all but the licence words. On 0.1 GB of documents the pass took 31 to 37 CPU seconds.
Fix: Words outside the index give null instead of a struct, and nulls are dropped. The words found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4200 -> 1046 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 235 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -203,7 +203,8 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOT
     vocabulary = sorted(set(postings) | {p.split()[0] for p in PHRASES})
 
     def scan(words: Column) -> Column:
-        numbered = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("pos"))), lambda x: x["word"].isin(vocabulary))
+        # Only licence words get a struct; most words are none.
+        numbered = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(vocabulary), F.struct(w.alias("word"), i.alias("pos")))))
         return let(numbered, lambda found: F.struct(
             F.size(words).cast("long").alias("n_words"), phrases(words, found).alias("phrases"),
             notice_places(words, found, notices, postings).alias("notices")))
